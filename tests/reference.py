@@ -1,0 +1,57 @@
+"""Helpers that compare a query's rows with a plain-SQL statement of them.
+
+The SQL runs in DuckDB over the same Parquet tables, each registered as a
+view under its table name. Rows are compared as multisets after turning
+every value into a comparable plain Python value.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ("visit_log", "log_lines", "host_registry", "uid_labels")
+
+
+def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return bool(v)
+    return v
+
+
+def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+
+
+def rows_of_df(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def diff(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str:
+    e, a = Counter(expected), Counter(actual)
+    missing = list((e - a).elements())[:limit]
+    extra = list((a - e).elements())[:limit]
+    return f"{len(expected)} expected, {len(actual)} actual; missing {missing}; extra {extra}"
