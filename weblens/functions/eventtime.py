@@ -31,7 +31,7 @@ def event_epoch(ts) -> Column:
     zulu = t.endswith("Z")
     well_formed = t.rlike(_STAMP_RE) & (
         ((sep == " ") & ~zulu & (F.length(t) == 19)) | ((sep == "T") & zulu & (F.length(t) == 20)))
-    day = F.try_to_date(t.substr(1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(t.substr(1, 10), "yyyy-MM-dd")
     hh = t.substr(12, 2).try_cast("int")
     mi = t.substr(15, 2).try_cast("int")
     ss = t.substr(18, 2).try_cast("int")

@@ -41,11 +41,18 @@ SELECT uid, ts, url,
                        'rtsp', 'rtspu', 'sip', 'sips', 'mms', 'sftp', 'tel')
        THEN regexp_replace(full_path, ';[^/]*$', '') ELSE full_path END AS std_path,
   rtrim(std_path, '/') AS stripped,
-  url IS NULL OR (contains(netloc, '[') <> contains(netloc, ']')) AS std_bad
+  url IS NULL OR (contains(netloc, '[') <> contains(netloc, ']')) AS std_bad,
+  CASE WHEN regexp_full_match(ts, '[0-9]{1,10}') THEN CAST(ts AS BIGINT)
+       WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         OR regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+       THEN CAST(epoch(try_strptime(substr(ts, 1, 10) || ' ' || substr(ts, 12, 8), '%Y-%m-%d %H:%M:%S')) AS BIGINT)
+  END AS ev,
+  uid IS NOT NULL AND uid <> '' AND uid <> '-' AS visitor
 FROM visit_log
 """
 
-_P = "WITH p AS (" + PARSED_VISITS_SQL + ")\n"
+WITH_PARSED = "WITH p AS (" + PARSED_VISITS_SQL + ")\n"
+_P = WITH_PARSED
 
 # Distinct raw hosts per slashed raw path.
 PATH_HOST_COUNTS_SQL = _P + """
