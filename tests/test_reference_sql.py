@@ -1,0 +1,52 @@
+"""Every query that has a plain-SQL statement returns the same rows as it.
+
+A query ``name`` in a plans module has its statement in ``NAME_SQL`` beside
+it. The statement runs in DuckDB over the same Parquet tables; the rows are
+compared as multisets, and the column names must agree.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from weblens.plans import jobs, lines, registry, traffic, visits
+from tests.reference import diff, duck_connection, rows_of_df, rows_of_sql
+
+MODULES = (visits, traffic, registry, lines, jobs)
+
+
+def _pairs():
+    for module in MODULES:
+        for attr in sorted(dir(module)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                fn = getattr(module, attr[:-4].lower(), None)
+                if callable(fn):
+                    yield attr[:-4].lower(), fn, getattr(module, attr)
+
+
+PAIRS = list(_pairs())
+
+
+def _folders():
+    root = os.environ["TEST_DATA_DIR"]
+    yield os.path.join(root, "sf0.001")
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        yield odd
+
+
+@pytest.mark.parametrize("folder", list(_folders()), ids=os.path.basename)
+def test_queries_match_their_sql(spark, folder):
+    con = duck_connection(folder)
+    failures = []
+    for name, fn, sql in PAIRS:
+        ecols, expected = rows_of_sql(con, sql)
+        acols, actual = rows_of_df(fn(spark, folder))
+        if ecols != acols:
+            failures.append(f"{name}: columns {acols} != {ecols}")
+        elif sorted(map(repr, expected)) != sorted(map(repr, actual)):
+            failures.append(f"{name}: {diff(expected, actual)}")
+    assert not failures, "\n".join(failures)
+    assert len(PAIRS) >= 60
