@@ -11,10 +11,10 @@ import os
 
 import pytest
 
-from weblens.plans import jobs, lines, registry, traffic, visits
+from weblens.plans import incremental, jobs, lines, registry, streams, traffic, visits
 from tests.reference import diff, duck_connection, rows_of_df, rows_of_sql
 
-MODULES = (visits, traffic, registry, lines, jobs)
+MODULES = (visits, traffic, registry, lines, jobs, incremental, streams)
 
 
 def _pairs():
