@@ -82,13 +82,14 @@ def slashed(path) -> Column:
 
 # ---------------------------------------------------------------- std rules
 
-def url_scheme(url) -> Column:
+def url_scheme(url, head=None) -> Column:
     """Lower-cased scheme, ``''`` when there is none. A URL that is only
-    ``text:digits`` has no scheme unless it starts with ``http:``."""
+    ``text:digits`` has no scheme unless it starts with ``http:``.
+    ``head`` may pass a precomputed :func:`url_head`."""
     u = _col(url)
     port_only = (~u.startswith("http:")) & u.rlike(_PORT_ONLY_RE)
     return F.when(port_only, F.lit("")).otherwise(
-        F.lower(F.regexp_extract(url_head(u), _SCHEME_RE, 1)))
+        F.lower(F.regexp_extract(url_head(u) if head is None else head, _SCHEME_RE, 1)))
 
 
 def authority(url) -> Column:
@@ -104,17 +105,23 @@ def std_unreadable(url) -> Column:
     return _col(url).isNull() | (net.contains("[") != net.contains("]"))
 
 
-def std_host(url) -> Column:
-    """Std host: authority after its last ``@``, then the text inside
-    brackets or before the first ``:``, lower-cased; NULL if nothing is
-    left."""
-    hostport = F.substring_index(authority(url), "@", -1)
+def host_of_authority(net) -> Column:
+    """Std host from an authority: the text after its last ``@``, then
+    inside brackets or before the first ``:``, lower-cased; NULL if empty."""
+    hostport = F.substring_index(_col(net), "@", -1)
     bracketed = hostport.contains("[") & hostport.contains("]")
     return F.lower(
         F.when(bracketed, F.substring_index(hostport, "]", 1).substr(F.lit(2), F.length(hostport)))
         .when(hostport != "", F.substring_index(hostport, ":", 1)))
 
 
+def std_host(url) -> Column:
+    """Std host: authority after its last ``@``, then the text inside
+    brackets or before the first ``:``, lower-cased; NULL if nothing is
+    left."""
+    return host_of_authority(authority(url))
+
+
 def url_port(url) -> Column:
     """Explicit port of the authority as an int: the digits after the last
     ``:`` of the authority (credentials removed), NULL if not 1-5 digits."""
@@ -124,15 +131,26 @@ def url_port(url) -> Column:
     return F.when(has & tail.rlike(r"^[0-9]{1,5}\z"), tail.cast("int"))
 
 
+def path_after_scheme(head, scheme) -> Column:
+    """The head without its scheme and authority."""
+    h, sc = _col(head), _col(scheme)
+    rest = F.when(sc == "", h).otherwise(h.substr(F.length(sc) + 2, F.length(h) + 1))
+    return F.regexp_replace(rest, r"^//[^/]*", "")
+
+
+def cut_params(full, scheme) -> Column:
+    """Remove ``;params`` after the last ``/`` for the schemes that have them."""
+    f = _col(full)
+    return F.when(_col(scheme).isin(*PARAM_SCHEMES), F.regexp_replace(f, r";[^/]*\z", "")).otherwise(f)
+
+
 def std_path(url) -> Column:
     """Std path: no scheme, authority, query or fragment; for the schemes in
     :data:`PARAM_SCHEMES` also no ``;params`` after the last ``/``."""
     u = _col(url)
     head = url_head(u)
-    scheme = url_scheme(u)
-    rest = F.when(scheme == "", head).otherwise(head.substr(F.length(scheme) + 2, F.length(head) + 1))
-    full = F.regexp_replace(rest, r"^//[^/]*", "")
-    return F.when(scheme.isin(*PARAM_SCHEMES), F.regexp_replace(full, r";[^/]*\z", "")).otherwise(full)
+    scheme = url_scheme(u, head)
+    return cut_params(path_after_scheme(head, scheme), scheme)
 
 
 def stripped(path) -> Column:

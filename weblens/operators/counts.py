@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.functions.ranking import with_position
-from weblens.operators.urls import valid_urls
+from weblens.operators.urls import valid_urls, with_std_parts
 
 
 
@@ -64,8 +64,7 @@ def path_host_counts(log: DataFrame, on_error: str = "skip") -> DataFrame:
 def std_host_paths(log: DataFrame, on_error: str = "skip") -> DataFrame:
     """``host, path`` of every row the std rules read: std host (may be
     NULL) and slash-stripped std path."""
-    return valid_urls(log.select("url"), "std", on_error).select(
-        U.std_host("url").alias("host"), U.stripped(U.std_path("url")).alias("path"))
+    return with_std_parts(valid_urls(log.select("url"), "std", on_error)).select("host", "path")
 
 
 def distinct_host_paths_std(log: DataFrame, on_error: str = "skip") -> DataFrame:

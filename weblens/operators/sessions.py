@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
 from weblens.functions import urls as U
+from weblens.operators.urls import with_std_parts
 
 GAP_SECONDS = 1800
 
@@ -25,11 +26,10 @@ def session_rows(log: DataFrame) -> DataFrame:
 
     ``path`` is the stripped std path, NULL for rows the std rules reject.
     """
-    rows = log.select(
-        "uid",
-        T.event_epoch("ts").alias("e"),
-        F.when(~U.std_unreadable("url"), U.stripped(U.std_path("url"))).alias("path"),
-    ).filter(T.is_visitor("uid") & F.col("e").isNotNull())
+    timed = log.select("uid", "url", T.event_epoch("ts").alias("e")).filter(
+        T.is_visitor("uid") & F.col("e").isNotNull())
+    rows = with_std_parts(timed).select(
+        "uid", "e", F.when(~U.std_unreadable("url"), F.col("path")).alias("path"))
     return rows.withColumn("b", F.floor(F.col("e") / GAP_SECONDS))
 
 

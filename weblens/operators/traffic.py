@@ -19,15 +19,12 @@ from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.functions.ranking import top_per_group
 from weblens.operators.counts import path_host_counts, std_path_host_counts
-from weblens.operators.urls import valid_urls
+from weblens.operators.urls import valid_urls, with_std_parts
 
 
 def std_visits(log: DataFrame) -> DataFrame:
     """Rows the std rules read, with ``host`` (std) and ``path`` (stripped)."""
-    return valid_urls(log, "std").withColumns({
-        "host": U.std_host("url"),
-        "path": U.stripped(U.std_path("url")),
-    })
+    return with_std_parts(valid_urls(log, "std"))
 
 
 def _visitor():

@@ -32,6 +32,25 @@ def extract_paths(df: DataFrame, url: str = "url", out: str = "path") -> DataFra
     return df.withColumn(out, U.std_path(url))
 
 
+def with_std_parts(df: DataFrame, url: str = "url", host: str = "host", path: str = "path",
+                   strip: bool = True) -> DataFrame:
+    """Add the std host and the std path (slash-stripped by default).
+
+    The parts are computed in stages (head and authority, then scheme, then
+    the path) so that each regular expression runs once per row; a single
+    nested expression would repeat the shared parts in its branches.
+    """
+    u = F.col(url)
+    staged = df.withColumns({"_head": U.url_head(u), "_net": U.authority(u)})
+    staged = staged.withColumn("_scheme", U.url_scheme(u, F.col("_head")))
+    staged = staged.withColumn("_full", U.path_after_scheme("_head", "_scheme"))
+    p = U.cut_params("_full", "_scheme")
+    return staged.withColumns({
+        host: U.host_of_authority("_net"),
+        path: U.stripped(p) if strip else p,
+    }).drop("_head", "_net", "_scheme", "_full")
+
+
 def add_trailing_slash(df: DataFrame, path: str = "path", out: str = "slashed") -> DataFrame:
     """Add the slash-terminated form of a raw path."""
     return df.withColumn(out, U.slashed(path))

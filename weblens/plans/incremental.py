@@ -56,13 +56,17 @@ PAGES_PER_PARAM = PairCount(
     lambda pairs: pairs.filter(F.col("param") != ""))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{schema}, run BIGINT").parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], f"{schema}, run BIGINT")
-        raise
+    if not _exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, run BIGINT")
+    return spark.read.schema(f"{schema}, run BIGINT").parquet(path)
 
 
 def committed_runs(spark: SparkSession, state: str) -> DataFrame:
