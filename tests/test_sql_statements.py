@@ -12,7 +12,7 @@ import os
 import pytest
 
 from weblens.plans import graph, incremental, jobs, lines, registry, streams, traffic, visits
-from tests.reference import diff, duck_connection, rows_of_df, rows_of_sql
+from tests.sqlcheck import diff, duck_connection, rows_of_df, rows_of_sql
 
 MODULES = (visits, traffic, registry, lines, jobs, incremental, streams, graph)
 

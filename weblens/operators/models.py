@@ -137,7 +137,7 @@ def host_category_classifier(log_df: DataFrame, registry: DataFrame, vocabulary:
     """Predict the category of unregistered and held-out hosts.
 
     The vocabulary is the ``vocabulary`` tokens used by most hosts (at least
-    ``min_hosts``); it is the only thing brought to the driver.
+    ``min_hosts``); it is the only thing collected from the cluster.
     """
     shares = host_tokens(log_df)
     vocab_rows = (shares.groupBy("token").agg(F.count(F.lit(1)).alias("hosts"))
