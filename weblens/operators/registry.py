@@ -99,3 +99,19 @@ def bot_visit_share_by_host(log: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("bots"))
     return agg.select("host", "visits", "labeled", "bots",
                       F.when(F.col("labeled") > 0, F.col("bots") / F.col("labeled")).alias("bot_share"))
+
+
+def hourly_bot_share(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per UTC hour of event time: visits, labelled visits, visits of
+    visitors labelled as bots, and the bot share of labelled visits."""
+    timed = log.select("uid", T.event_epoch("ts").alias("e")).filter(F.col("e").isNotNull())
+    per_uid = timed.groupBy((F.col("e") - F.pmod("e", F.lit(3600))).alias("h"), "uid").agg(
+        F.count(F.lit(1)).alias("n"))
+    current = uid_labels_current(labels).select("uid", "is_bot")
+    joined = per_uid.join(current, "uid", "left")
+    agg = joined.groupBy("h").agg(
+        F.sum("n").alias("visits"),
+        F.sum(F.when(F.col("is_bot").isNotNull(), F.col("n")).otherwise(0)).alias("labeled"),
+        F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("bots"))
+    return agg.select(F.timestamp_seconds("h").alias("hour"), "visits", "labeled", "bots",
+                      F.when(F.col("labeled") > 0, F.col("bots") / F.col("labeled")).alias("bot_share"))

@@ -76,3 +76,11 @@ def landing_path_counts(log: DataFrame) -> DataFrame:
     first = buckets.filter(F.col("new") == 1).select(
         F.when(~F.col("lead.no_path"), F.col("lead.path")).alias("path"))
     return first.filter(F.col("path").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def session_duration_histogram(log: DataFrame) -> DataFrame:
+    """Sessions and their visits per whole minute of session length."""
+    sessions = user_sessions(log)
+    minutes = F.floor((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60).cast("bigint")
+    return sessions.groupBy(minutes.alias("minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("visits").cast("bigint").alias("visits"))

@@ -73,6 +73,18 @@ GROUP BY 1
 """
 
 
+# Visits, labelled visits and bot visits per UTC hour.
+HOURLY_BOT_SHARE_SQL = _P + _LABELS + """
+SELECT make_timestamp((ev - ((ev % 3600) + 3600) % 3600) * 1000000) AS hour, count(*) AS visits,
+       count(lab.is_bot) AS labeled, count(*) FILTER (WHERE lab.is_bot) AS bots,
+       CASE WHEN count(lab.is_bot) > 0
+            THEN (count(*) FILTER (WHERE lab.is_bot))::DOUBLE / count(lab.is_bot) END AS bot_share
+FROM p LEFT JOIN lab ON p.uid = lab.uid
+WHERE ev IS NOT NULL
+GROUP BY 1
+"""
+
+
 def host_registry_current(spark: SparkSession, root: str) -> DataFrame:
     """One current registration per normalised host name."""
     return R.host_registry_current(host_registry(spark, root))
@@ -106,3 +118,8 @@ def country_visit_counts(spark: SparkSession, root: str) -> DataFrame:
 def bot_visit_share_by_host(spark: SparkSession, root: str) -> DataFrame:
     """Share of labelled visits made by bots, per std host."""
     return R.bot_visit_share_by_host(visit_log(spark, root), uid_labels(spark, root))
+
+
+def hourly_bot_share(spark: SparkSession, root: str) -> DataFrame:
+    """Bot share of labelled visits per UTC hour."""
+    return R.hourly_bot_share(visit_log(spark, root), uid_labels(spark, root))

@@ -169,6 +169,13 @@ SELECT path, count(*) AS sessions FROM (
 WHERE path IS NOT NULL GROUP BY 1
 """
 
+# Sessions and visits per whole minute of session length.
+SESSION_DURATION_HISTOGRAM_SQL = _P + _SESSIONS + """
+SELECT CAST(floor((ev1 - ev0) / 60) AS BIGINT) AS minutes, count(*) AS sessions, CAST(sum(n) AS BIGINT) AS visits
+FROM (SELECT uid, sid, min(ev) AS ev0, max(ev) AS ev1, count(*) AS n FROM s GROUP BY 1, 2) x
+GROUP BY 1
+"""
+
 _USER_VISITS = """
 SELECT uid, count(*) AS visits FROM visit_log WHERE uid IS NOT NULL AND uid <> '' AND uid <> '-' GROUP BY 1
 """
@@ -326,3 +333,8 @@ def path_prefix_host_counts(spark: SparkSession, root: str) -> DataFrame:
 def param_host_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct pages per (host, name), per name and overall."""
     return X.param_host_rollup(visit_log(spark, root))
+
+
+def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and visits per whole minute of session length."""
+    return S.session_duration_histogram(visit_log(spark, root))
