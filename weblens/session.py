@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not root:
         root = tempfile.mkdtemp(prefix="weblens-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
