@@ -33,16 +33,28 @@ def session_rows(log: DataFrame) -> DataFrame:
     return rows.withColumn("b", F.floor(F.col("e") / GAP_SECONDS))
 
 
-def _bucket_sessions(rows: DataFrame) -> DataFrame:
+def _bucket_paths(rows: DataFrame) -> DataFrame:
+    """Per (uid, bucket, path): first and last time and visits.
+
+    Both the session summaries and the distinct paths per session derive
+    from this pre-aggregate. It is checkpointed (far smaller than the log),
+    so the log is read, parsed and shuffled once, and the later stages
+    restart from the checkpoint if an executor is lost.
+    """
+    return rows.groupBy("uid", "b", "path").agg(
+        F.min("e").alias("first"), F.max("e").alias("last"), F.count(F.lit(1)).alias("visits")).checkpoint()
+
+
+def _bucket_sessions(triples: DataFrame) -> DataFrame:
     """Per (uid, bucket): first/last time, visits, landing candidate and the
     session number of the bucket within its visitor."""
-    buckets = rows.groupBy("uid", "b").agg(
-        F.min("e").alias("first"),
-        F.max("e").alias("last"),
-        F.count(F.lit(1)).alias("visits"),
+    buckets = triples.groupBy("uid", "b").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("visits").alias("visits"),
         # Smallest (time, has-no-path, path): the earliest rows, those with a
         # path first, then the smallest path.
-        F.min(F.struct("e", F.col("path").isNull().alias("no_path"), "path")).alias("lead"),
+        F.min(F.struct(F.col("first").alias("e"), F.col("path").isNull().alias("no_path"), "path")).alias("lead"),
     )
     w = Window.partitionBy("uid").orderBy("b")
     prev_last = F.lag("last").over(w)
@@ -53,12 +65,12 @@ def _bucket_sessions(rows: DataFrame) -> DataFrame:
 
 def user_sessions(log: DataFrame) -> DataFrame:
     """One row per session: ``uid, session_start, session_end, visits, paths``."""
-    rows = session_rows(log)
-    buckets = _bucket_sessions(rows)
+    triples = _bucket_paths(session_rows(log))
+    buckets = _bucket_sessions(triples)
     sessions = buckets.groupBy("uid", "sid").agg(
         F.min("first").alias("start"), F.max("last").alias("end"), F.sum("visits").alias("visits"))
-    bucket_paths = rows.filter(F.col("path").isNotNull()).select("uid", "b", "path").distinct()
-    paths = (bucket_paths.join(buckets.select("uid", "b", "sid"), ["uid", "b"])
+    paths = (triples.select("uid", "b", "path")
+             .join(buckets.select("uid", "b", "sid"), ["uid", "b"])
              .groupBy("uid", "sid").agg(F.count_distinct("path").alias("paths")))
     return sessions.join(paths, ["uid", "sid"], "left").select(
         "uid",
@@ -72,7 +84,7 @@ def user_sessions(log: DataFrame) -> DataFrame:
 def landing_path_counts(log: DataFrame) -> DataFrame:
     """Sessions per landing path: the smallest path among a session's rows
     at its start time; sessions whose first rows have no path are left out."""
-    buckets = _bucket_sessions(session_rows(log))
+    buckets = _bucket_sessions(_bucket_paths(session_rows(log)))
     first = buckets.filter(F.col("new") == 1).select(
         F.when(~F.col("lead.no_path"), F.col("lead.path")).alias("path"))
     return first.filter(F.col("path").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
