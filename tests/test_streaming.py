@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from weblens.operators import counts as C
 from weblens.streaming import counts as S
