@@ -113,6 +113,21 @@ def bot_user_classifier(log_df: DataFrame, labels: DataFrame) -> ModelResult:
     return ModelResult(out, auc)
 
 
+def bot_score_by_host(log_df: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per std host: visits, visits by scored visitors and their
+    visit-weighted mean bot score; visits are pre-aggregated per
+    (host, visitor) before the scores are joined."""
+    per_uid = std_visits(log_df).filter(F.col("host").isNotNull()).groupBy("host", "uid").agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = per_uid.join(scores.select("uid", "bot_score"), "uid", "left")
+    scored_n = F.when(F.col("bot_score").isNotNull(), F.col("n")).otherwise(0)
+    agg = joined.groupBy("host").agg(
+        F.sum("n").alias("visits"), F.sum(scored_n).alias("scored"),
+        F.sum(F.col("bot_score") * F.col("n")).alias("_w"))
+    return agg.select("host", "visits", "scored",
+                      F.when(F.col("scored") > 0, F.col("_w") / F.col("scored")).alias("mean_bot_score"))
+
+
 # ------------------------------------------------------------ categories
 
 def host_tokens(log_df: DataFrame) -> DataFrame:

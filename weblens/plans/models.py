@@ -17,3 +17,10 @@ def bot_user_classifier(spark: SparkSession, root: str) -> DataFrame:
 def host_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted site category of unregistered and held-out hosts."""
     return M.host_category_classifier(visit_log(spark, root), host_registry(spark, root)).predictions
+
+
+def bot_score_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Visit-weighted mean bot score of each std host's visitors."""
+    log = visit_log(spark, root)
+    scores = M.bot_user_classifier(log, uid_labels(spark, root)).predictions
+    return M.bot_score_by_host(log, scores)
