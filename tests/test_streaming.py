@@ -97,3 +97,26 @@ def test_hourly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
     got = sorted((r.hour.strftime("%H:%M"), r.path, r.hosts)
                  for r in read_hourly_path_hosts(spark, str(tmp_path / "out")).collect())
     assert got == [("10:00", "/x", 2), ("13:00", "/x", 1), ("15:00", "/y", 1)]
+
+
+def test_hourly_stream_resumes_after_a_stop(spark, tmp_path):
+    folder, ck, out = str(tmp_path / "lines"), str(tmp_path / "ck"), str(tmp_path / "out")
+    os.makedirs(folder)
+    # Made-up lines; the third arrival repeats a line (a resent copy).
+    arrivals = [
+        ["u\t2026-02-01 10:05:00\thttp://a.example/x"], [],
+        ["v\t2026-02-01 11:00:00\thttp://b.example/x", "v\t2026-02-01 11:10:00\thttp://b.example/x"], [],
+        ["u\t2026-02-01 10:05:00\thttp://a.example/x", "w\t2026-02-01 11:20:00\thttp://c.example/x/"], [],
+    ]
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        for i, lines in enumerate(arrivals[:3]):
+            _land_lines(spark, folder, lines, i)
+        start_hourly_path_hosts(line_stream(spark, folder), ck, out).awaitTermination()
+        for i, lines in enumerate(arrivals[3:], start=3):
+            _land_lines(spark, folder, lines, i)
+        start_hourly_path_hosts(line_stream(spark, folder), ck, out).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    got = sorted((r.hour.strftime("%H:%M"), r.path, r.hosts) for r in read_hourly_path_hosts(spark, out).collect())
+    assert got == [("10:00", "/x", 1), ("11:00", "/x", 2)]
