@@ -47,15 +47,18 @@ def parse_tsv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.select(*keep, "_r.uid", "_r.ts", "_r.url")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Lines of text files with their file and 1-based line number.
 
     ``path`` may name a file, a folder or a glob. Each file is read whole so
     that lines can be numbered; a final line end does not start a new line.
-    Files are the unit of work, so one file must fit in one task.
+    Files are the unit of work, so one file must fit in one task. With
+    ``relative_to`` (a folder) file names are given relative to it.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value"))
+    if relative_to:
+        files = files.withColumn("file", F.substring_index("file", relative_to.rstrip("/") + "/", -1))
     body = F.regexp_replace("value", r"(\r\n|\n|\r)\z", "")
     lines = files.select("file", F.posexplode(F.split(body, r"\r\n|\n|\r", -1)).alias("i", "line"),
                          F.length("value").alias("_n"))
@@ -63,11 +66,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+def read_log_text(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Read log files as text: ``file, line_no, uid, ts, url``."""
-    return cut_log_lines(read_numbered_lines(spark, path))
+    return cut_log_lines(read_numbered_lines(spark, path, relative_to))
 
 
-def read_log_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_log_tsv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Read log files as headerless TSV with the declared schema."""
-    return parse_tsv_lines(read_numbered_lines(spark, path))
+    return parse_tsv_lines(read_numbered_lines(spark, path, relative_to))
