@@ -14,10 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
@@ -80,6 +79,25 @@ def visitor_features(log_df: DataFrame) -> DataFrame:
         F.log1p(F.col("crawl")).alias("log_crawl"))
 
 
+def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
+    """Area under the ROC curve of ``score`` against a 0/1 ``label``.
+
+    The probability that a random positive scores above a random negative
+    (ties count half), from per-score counts: one aggregation, then a running
+    sum over the distinct scores. None when one class is missing.
+    """
+    per_score = scored.groupBy(score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # One row per distinct score of the evaluation set.
+    below = F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1))
+    wins = per_score.select("pos", "neg", F.coalesce(below, F.lit(0)).alias("below"))
+    row = wins.agg(F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("w"),
+                   F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()[0]
+    if not row.p or not row.n:
+        return None
+    return float(row.w) / (row.p * row.n)
+
+
 def held_out_uid(uid: str = "uid"):
     """Visitors kept out of training: uid ending in 0, 1 or 2."""
     return F.col(uid).substr(-1, 1).isin("0", "1", "2")
@@ -104,10 +122,8 @@ def bot_user_classifier(log_df: DataFrame, labels: DataFrame) -> ModelResult:
     scored = model.transform(feats).select(
         "uid", "n", vector_to_array("probability")[1].alias("bot_score"))
     held = scored.join(current, "uid").filter(held_out_uid() & (F.col("n") >= 5))
-    auc = None
-    if held.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(held)
+    auc = roc_auc(held, "bot_score", "label")
+    if auc is not None:
         log.info("bot classifier held-out ROC AUC: %.4f", auc)
     out = scored.select("uid", "bot_score", (F.col("bot_score") >= 0.5).alias("is_bot"))
     return ModelResult(out, auc)

@@ -6,21 +6,24 @@ TSV with CSV quoting. The distinct pairs are stored once as Parquet and both
 text outputs are made from that copy, so the log is scanned once and the
 counts never depend on re-splitting text that may hold TABs.
 
-Counters (skipped lines, lines without a query) are gathered with
-``observe`` during the single scan and written as a one-row table
-``counters`` beside the outputs.
+Counters (skipped lines, lines without a query) are gathered in the same
+single scan: such lines travel through the pair aggregation as marker
+groups with NULL pair columns, so their counts arrive with the stored pairs
+and are written as a one-row table ``counters`` beside the outputs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.operators import counts as C
 from weblens.operators import lines as L
+from weblens.operators.urls import with_std_parts
 from weblens.session import scratch_path
 from weblens.sources import textio
 from weblens.sources.logfiles import cut_log_lines, parse_tsv_lines
@@ -76,10 +79,19 @@ def _write_counters(spark: SparkSession, counters: dict[str, int], path: str) ->
         .write.mode("errorifexists").json(path)
 
 
-def _store_pairs(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame:
+def _store_pairs(spark: SparkSession, keyed: DataFrame, cols: list[str], out: str) -> tuple[DataFrame, dict]:
+    """Aggregate (pair, marker) rows once, store them, and split the stored
+    table into the distinct pairs and the marker counts."""
     stored = f"{out}/_pairs"
-    pairs.write.mode("errorifexists").parquet(stored)
-    return spark.read.schema(pairs.schema).parquet(stored)
+    keyed.groupBy(*cols, "marker").agg(F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(stored)
+    table = spark.read.schema(keyed.select(*cols, "marker").schema.add("n", "long")).parquet(stored)
+    # At most one row per marker kind.
+    counters = {r.marker: int(r.n) for r in table.filter(F.col("marker").isNotNull()).collect()}
+    return table.filter(F.col("marker").isNull()).select(*cols), counters
+
+
+def _only_when_clean(marker: Column, value: Column) -> Column:
+    return F.when(marker.isNull(), value)
 
 
 def run_path_host_counts_job(spark: SparkSession, lines: DataFrame, out: str) -> JobResult:
@@ -89,10 +101,14 @@ def run_path_host_counts_job(spark: SparkSession, lines: DataFrame, out: str) ->
     (path TAB count, ascending byte order of path) and ``<out>/counters``.
     Lines without a url are skipped and counted as ``skipped_urls``.
     """
-    obs = Observation("path_host_counts_job")
-    cut = cut_log_lines(lines).select("url").observe(obs, F.count_if(F.col("url").isNull()).alias("skipped_urls"))
-    pairs = _store_pairs(spark, C.distinct_host_paths(cut), out)
-    counters = {"skipped_urls": int(obs.get["skipped_urls"])}
+    url = F.col("url")
+    marker = F.when(url.isNull(), F.lit("skipped_urls"))
+    keyed = cut_log_lines(lines).select("url").select(
+        _only_when_clean(marker, U.raw_host(url)).alias("host"),
+        _only_when_clean(marker, U.slashed(U.raw_path(url))).alias("path"),
+        marker.alias("marker"))
+    pairs, found = _store_pairs(spark, keyed, ["host", "path"], out)
+    counters = {"skipped_urls": found.get("skipped_urls", 0)}
     textio.write_pair_table(pairs, f"{out}/unique_urls", "host", "path")
     textio.write_counts_text(C.count_by_key(pairs, "path"), f"{out}/path_counts", "path")
     _write_counters(spark, counters, f"{out}/counters")
@@ -106,14 +122,15 @@ def run_param_page_counts_job(spark: SparkSession, lines: DataFrame, out: str) -
     ``<out>/param_counts`` (name TAB count for non-empty names, ascending
     byte order) and ``<out>/counters`` (``skipped_urls``, ``no_query``).
     """
-    obs = Observation("param_page_counts_job")
-    url = F.col("url")
-    cut = cut_log_lines(lines).select("url").observe(
-        obs, F.count_if(url.isNull()).alias("skipped_urls"),
-        F.count_if(url.isNotNull() & U.raw_query(url).isNull()).alias("no_query"))
-    pairs = _store_pairs(spark, C.distinct_page_params(cut), out)
-    got = obs.get
-    counters = {"skipped_urls": int(got["skipped_urls"]), "no_query": int(got["no_query"])}
+    url, query = F.col("url"), U.raw_query(F.col("url"))
+    marker = F.when(url.isNull(), F.lit("skipped_urls")).when(query.isNull(), F.lit("no_query"))
+    names = F.array_distinct(F.transform(F.filter(P.query_tokens(query), P.is_key_value), P.param_name))
+    keyed = cut_log_lines(lines).select("url").select(
+        _only_when_clean(marker, U.raw_page(url)).alias("page"),
+        F.explode(F.when(marker.isNull(), names).otherwise(F.array(F.lit(None).cast("string")))).alias("param"),
+        marker.alias("marker"))
+    pairs, found = _store_pairs(spark, keyed, ["page", "param"], out)
+    counters = {"skipped_urls": found.get("skipped_urls", 0), "no_query": found.get("no_query", 0)}
     textio.write_pair_table(pairs, f"{out}/unique_urls", "page", "param")
     named = pairs.filter(F.col("param") != "")
     textio.write_counts_text(C.count_by_key(named, "param"), f"{out}/param_counts", "param")
@@ -128,10 +145,14 @@ def run_ranked_path_host_counts_job(spark: SparkSession, lines: DataFrame, out:
     read are skipped and counted as ``skipped``. Writes ``<out>/ranked``
     (path TAB count in rank order) and ``<out>/counters``.
     """
-    obs = Observation("ranked_path_host_counts_job")
-    rows = parse_tsv_lines(lines).select("url").observe(obs, F.count_if(U.std_unreadable("url")).alias("skipped"))
-    pairs = _store_pairs(spark, C.distinct_host_paths_std(rows), out)
-    counters = {"skipped": int(obs.get["skipped"])}
+    marker = F.when(U.std_unreadable("url"), F.lit("skipped"))
+    parts = with_std_parts(parse_tsv_lines(lines).select("url"))
+    keyed = parts.select(
+        _only_when_clean(marker, F.col("host")).alias("host"),
+        _only_when_clean(marker, F.col("path")).alias("path"),
+        marker.alias("marker"))
+    pairs, found = _store_pairs(spark, keyed, ["host", "path"], out)
+    counters = {"skipped": found.get("skipped", 0)}
     ranked = C.rank_by_count(C.count_by_key(pairs, "path"), "path")
     textio.write_ranked_tsv(ranked, f"{out}/ranked")
     _write_counters(spark, counters, f"{out}/counters")
