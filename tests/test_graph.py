@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from weblens.operators.graph import connected_components, host_path_components
+from weblens.operators.graph import connected_components, host_path_components, host_similarity_top_pairs, similar_hosts
 from tests.conftest import log_frame
 
 
@@ -53,3 +53,75 @@ def test_only_deep_paths_link_hosts(spark):
         ("u", "t", "http://[::1/a/x"), ("u", "t", "/a/x"), ("u", "t", "http://:80/a/x")])
     got = {r.host: r.component for r in host_path_components(log).collect()}
     assert got == {"b.example": "b.example", "c.example": "b.example", "d.example": "d.example"}
+
+
+def _top_similar(edges, k):
+    sets = {}
+    for h, p in set(edges):
+        sets.setdefault(h, set()).add(p)
+    out = {}
+    for h, mine in sets.items():
+        scored = []
+        for o, theirs in sets.items():
+            both = len(mine & theirs)
+            if o != h and both:
+                scored.append((-(both / len(mine | theirs)), o))
+        out[h] = [(o, -s) for s, o in sorted(scored)[:k]]
+    return out
+
+
+def _collect_ranked(df):
+    got = {}
+    for r in df.orderBy("host", "rank").collect():
+        got.setdefault(r.host, []).append((r.other, r.similarity))
+        assert r.rank == len(got[r.host])
+    return got
+
+
+def _same(got, want):
+    assert got.keys() == want.keys()
+    for h in want:
+        assert [o for o, _ in got[h]] == [o for o, _ in want[h]], h
+        assert [round(s, 12) for _, s in got[h]] == [round(s, 12) for _, s in want[h]], h
+
+
+def test_similar_hosts_matches_brute_force(spark):
+    rng = random.Random(5)
+    edges = []
+    # Three paths held by most hosts, so that hot paths and classes matter.
+    for i in range(45):
+        host = f"h{i:02d}"
+        for hot in ("/hot/a", "/hot/b", "/hot/c"):
+            if rng.random() < 0.7:
+                edges.append((host, hot))
+        for _ in range(rng.randint(0, 6)):
+            edges.append((host, f"/p/{rng.randint(0, 40)}"))
+    # Hosts that only share hot paths, with equal sizes: one class.
+    for i in range(8):
+        edges += [(f"z{i}", "/hot/a"), (f"z{i}", "/hot/b"), (f"z{i}", f"/own/{i}")]
+    edges = sorted(set(edges))
+    frame = spark.createDataFrame(edges, "host STRING, path STRING")
+    want = _top_similar(edges, 5)
+    for limit in (1, 3, 10, 1000):
+        _same(_collect_ranked(similar_hosts(frame, 5, limit)), want)
+    _same(_collect_ranked(similar_hosts(frame, 2, 3)), _top_similar(edges, 2))
+
+
+def test_similar_hosts_ties_and_lone_hosts(spark):
+    edges = [("b", "/x/1"), ("a", "/x/1"), ("c", "/x/1"), ("d", "/x/1"), ("e", "/x/1"),
+             ("f", "/x/1"), ("g", "/x/1"), ("solo", "/y/1"), ("a", "/x/2"), ("b", "/x/2")]
+    frame = spark.createDataFrame(edges, "host STRING, path STRING")
+    for limit in (1, 100):
+        got = _collect_ranked(similar_hosts(frame, 5, limit))
+        assert "solo" not in got
+        assert got["a"] == [("b", 1.0), ("c", 0.5), ("d", 0.5), ("e", 0.5), ("f", 0.5)]
+        assert got["c"] == [("d", 1.0), ("e", 1.0), ("f", 1.0), ("g", 1.0), ("a", 0.5)]
+
+
+def test_similarity_uses_std_hosts_and_deep_paths(spark):
+    log = log_frame(spark, [
+        ("u", "t", "http://B.example/a/x"), ("u", "t", "http://c.example/a/x/"),
+        ("u", "t", "http://c.example/a/y"), ("u", "t", "http://d.example/top"),
+        ("u", "t", "http://e.example/top"), ("u", "t", "http://[::1/a/x")])
+    got = _collect_ranked(host_similarity_top_pairs(log))
+    assert got == {"b.example": [("c.example", 0.5)], "c.example": [("b.example", 0.5)]}

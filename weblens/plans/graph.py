@@ -31,3 +31,26 @@ def host_path_components(spark: SparkSession, root: str) -> DataFrame:
     """Each std host with the smallest host of its component."""
     checkpoint_root(spark)
     return G.host_path_components(visit_log(spark, root))
+
+
+# Every pair of hosts sharing a deep path with its Jaccard index, then the
+# first five per host (pairs all hosts of a path; fine for checking small
+# tables).
+HOST_SIMILARITY_TOP_PAIRS_SQL = _P + """
+, e AS (SELECT DISTINCT std_host AS host, stripped AS path FROM p
+        WHERE NOT std_bad AND std_host IS NOT NULL AND std_host <> ''
+          AND len(list_filter(string_split(stripped, '/'), lambda x: x <> '')) >= 2)
+, s AS (SELECT host, count(*) AS n FROM e GROUP BY host)
+, i AS (SELECT a.host AS host, b.host AS other, count(*) AS shared
+        FROM e a JOIN e b ON a.path = b.path AND a.host <> b.host GROUP BY 1, 2)
+, j AS (SELECT i.host, i.other, CAST(i.shared AS DOUBLE) / (sa.n + sb.n - i.shared) AS similarity
+        FROM i JOIN s sa ON sa.host = i.host JOIN s sb ON sb.host = i.other)
+, r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY similarity DESC, other) AS rank FROM j)
+SELECT host, other, similarity, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 5
+"""
+
+
+def host_similarity_top_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each std host's five std hosts with the most alike deep-path sets."""
+    checkpoint_root(spark)
+    return G.host_similarity_top_pairs(visit_log(spark, root))
