@@ -125,3 +125,23 @@ def test_similarity_uses_std_hosts_and_deep_paths(spark):
         ("u", "t", "http://e.example/top"), ("u", "t", "http://[::1/a/x")])
     got = _collect_ranked(host_similarity_top_pairs(log))
     assert got == {"b.example": [("c.example", 0.5)], "c.example": [("b.example", 0.5)]}
+
+
+def test_similar_hosts_random_sizes(spark):
+    # Hosts of very different sizes, so that many have five candidates and
+    # meet only the hot-path classes of a narrow size range.
+    for seed in (1, 2, 3):
+        rng = random.Random(seed)
+        edges = set()
+        for i in range(60):
+            host = f"s{i:02d}"
+            for j in range(6):
+                if rng.random() < 0.5:
+                    edges.add((host, f"/hot/{j}"))
+            for _ in range(rng.choice((0, 1, 2, 8, 20))):
+                edges.add((host, f"/q/{rng.randint(0, 60)}"))
+        edges = sorted(edges)
+        frame = spark.createDataFrame(edges, "host STRING, path STRING")
+        want = _top_similar(edges, 5)
+        for limit in (4, 12):
+            _same(_collect_ranked(similar_hosts(frame, 5, limit)), want)

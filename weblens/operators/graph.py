@@ -56,6 +56,14 @@ def host_path_components(log: DataFrame) -> DataFrame:
     return connected_components(hosts, edges)
 
 
+_SLACK = 1e-9  # widens the size range so rounding never drops a class
+
+
+def _size_band(size):
+    """Power-of-two band of a size: ``floor(log2(size))``."""
+    return F.floor(F.log2(size)).cast("int")
+
+
 def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) -> DataFrame:
     """``host, other, similarity, rank``: each host's ``k`` most similar hosts.
 
@@ -73,7 +81,9 @@ def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) ->
       such classes, and a host meets each class once, through their smallest
       shared hot path; of each class only its first ``k + 1`` names can rank.
     * A host whose ``k``-th candidate similarity already exceeds what hot
-      paths alone could give (its hot share) skips the classes.
+      paths alone could give (its hot share) skips the classes; any other
+      host with ``k`` candidates meets only classes whose size can still
+      reach its ``k``-th similarity.
     """
     edges = edges.select("host", "path").checkpoint()
     spread = edges.groupBy("path").agg(F.count(F.lit(1)).alias("n_hosts"))
@@ -116,13 +126,24 @@ def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) ->
     classes = first_names.groupBy("hot", "size").agg(F.sort_array(F.collect_list("host")).alias("names"))
     class_paths = classes.select(
         F.explode("hot").alias("path"), F.col("hot").alias("c_hot"),
-        F.col("size").alias("c_size"), "names")
+        F.col("size").alias("c_size"), _size_band(F.col("size")).alias("band"), "names")
+
+    # A class of size s can reach a host's bar t only if t * size <= s <=
+    # hot / t (the overlap is at most both s and the host's hot paths), so a
+    # host with a bar meets only the classes in the size bands of that range.
+    probes = open_hosts.select("host", "size", "hot", "bar", F.explode("hot").alias("path"))
+    low = _size_band(F.greatest(F.col("bar") * F.col("size") * (1 - _SLACK), F.lit(1.0)))
+    high = _size_band(F.size("hot") / F.col("bar") * (1 + _SLACK))
+    banded = (
+        probes.filter(F.col("bar") > 0).withColumn("band", F.explode(F.sequence(low, high)))
+        .join(class_paths, ["path", "band"]).drop("band")
+    )
+    unbanded = probes.filter(F.col("bar") == 0).join(class_paths.drop("band"), "path")
 
     common = F.array_intersect("hot", "c_hot")
     overlap = F.size(common)
     via_classes = (
-        open_hosts.select("host", "size", "hot", "bar", F.explode("hot").alias("path"))
-        .join(class_paths, "path")
+        banded.unionByName(unbanded)
         .filter(F.col("path") == F.array_min(common))
         .select("host", "bar", "names",
                 (overlap.cast("double") / (F.col("size") + F.col("c_size") - overlap)).alias("similarity"))
