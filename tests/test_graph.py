@@ -1,10 +1,14 @@
-"""Connected components against a union-find over the same edges."""
+"""Connected components against a union-find, and host similarity against a
+brute force, over the same edges."""
 
 from __future__ import annotations
 
 import random
 
-from weblens.operators.graph import connected_components, host_path_components, host_similarity_top_pairs, similar_hosts
+import pytest
+
+from weblens.operators.graph import (connected_components, host_path_components, host_similarity_top_pairs,
+                                     similar_hosts)
 from tests.conftest import log_frame
 
 
@@ -145,3 +149,9 @@ def test_similar_hosts_random_sizes(spark):
         want = _top_similar(edges, 5)
         for limit in (4, 12):
             _same(_collect_ranked(similar_hosts(frame, 5, limit)), want)
+
+
+def test_similar_hosts_needs_a_positive_k(spark):
+    frame = spark.createDataFrame([("a", "/x/1")], "host STRING, path STRING")
+    with pytest.raises(ValueError):
+        similar_hosts(frame, 0)

@@ -85,6 +85,8 @@ def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) ->
       host with ``k`` candidates meets only classes whose size can still
       reach its ``k``-th similarity.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     edges = edges.select("host", "path").checkpoint()
     spread = edges.groupBy("path").agg(F.count(F.lit(1)).alias("n_hosts"))
     tagged = edges.join(spread, "path")
