@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 
 from weblens.plans import graph, incremental, jobs, lines, registry, streams, traffic, visits
@@ -50,3 +51,26 @@ def test_queries_match_their_sql(spark, folder):
             failures.append(f"{name}: {diff(expected, actual)}")
     assert not failures, "\n".join(failures)
     assert len(PAIRS) >= 60
+
+
+def test_repeated_first_rows_stay_in_one_session(spark, tmp_path):
+    # Made-up visits: v1's first two rows are the same visit logged twice.
+    rows = [("v1", "2026-02-02 00:39:11", "https://a.example/news/x?id=1"),
+            ("v1", "2026-02-02 00:39:11", "https://a.example/news/x?id=1"),
+            ("v1", "2026-02-02 02:39:11", "https://a.example/news/y"),
+            ("v2", "2026-02-02 00:00:00", "https://b.example/p"),
+            ("v2", "2026-02-02 00:30:00", "https://b.example/q"),
+            ("v2", "2026-02-02 00:30:00", "https://b.example/q"),
+            ("v2", "2026-02-02 01:00:01", "https://b.example/p")]
+    spark.createDataFrame(rows, "uid STRING, ts STRING, url STRING").coalesce(1).write.parquet(
+        str(tmp_path / "visit_log.parquet"))
+    got = sorted((r.uid, str(r.session_start), r.visits, r.paths)
+                 for r in traffic.user_sessions(spark, str(tmp_path)).collect())
+    assert got == [("v1", "2026-02-02 00:39:11", 2, 1), ("v1", "2026-02-02 02:39:11", 1, 1),
+                   ("v2", "2026-02-02 00:00:00", 3, 2), ("v2", "2026-02-02 01:00:01", 1, 1)]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW visit_log AS SELECT * FROM read_parquet('{tmp_path}/visit_log.parquet/*.parquet')")
+    _, expected = rows_of_sql(con, traffic.USER_SESSIONS_SQL)
+    _, actual = rows_of_df(traffic.user_sessions(spark, str(tmp_path)))
+    assert sorted(map(repr, expected)) == sorted(map(repr, actual))

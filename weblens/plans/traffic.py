@@ -150,7 +150,7 @@ _SESSIONS = """
 , r AS (SELECT uid, ev, CASE WHEN NOT std_bad THEN stripped END AS path FROM p WHERE visitor AND ev IS NOT NULL)
 , g AS (SELECT *, CASE WHEN lag(ev) OVER w IS NULL OR ev - lag(ev) OVER w > 1800 THEN 1 ELSE 0 END AS new
         FROM r WINDOW w AS (PARTITION BY uid ORDER BY ev))
-, s AS (SELECT *, sum(new) OVER (PARTITION BY uid ORDER BY ev ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+, s AS (SELECT *, sum(new) OVER (PARTITION BY uid ORDER BY ev RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
         FROM g)
 """
 
