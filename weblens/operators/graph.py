@@ -97,20 +97,20 @@ def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) ->
     ).checkpoint()
 
     cold = tagged.filter(~hot_path).select("host", "path")
+    # Similarity is symmetric: each pair is formed once (host < other) and
+    # mirrored after its similarity is known.
     cold_shared = (
         cold.join(cold.withColumnRenamed("host", "other"), "path")
-        .filter(F.col("host") != F.col("other"))
+        .filter(F.col("host") < F.col("other"))
         .groupBy("host", "other").agg(F.count(F.lit(1)).alias("cold_shared"))
     )
     a = sizes.select("host", F.col("size").alias("a_size"), F.col("hot").alias("a_hot"))
     b = sizes.select(F.col("host").alias("other"), F.col("size").alias("b_size"), F.col("hot").alias("b_hot"))
     shared = F.col("cold_shared") + F.size(F.array_intersect("a_hot", "b_hot"))
-    candidates = (
-        cold_shared.join(a, "host").join(b, "other")
-        .select("host", "other",
-                (shared.cast("double") / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"))
-        .checkpoint()
-    )
+    once = cold_shared.join(a, "host").join(b, "other").select(
+        "host", "other", (shared.cast("double") / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"))
+    candidates = once.unionByName(
+        once.select(F.col("other").alias("host"), F.col("host").alias("other"), "similarity")).checkpoint()
 
     best = top_per_group(candidates, ["host"], [F.desc("similarity"), F.asc("other")], k)
     bar = best.groupBy("host").agg(
