@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import decontamination, html_text, language_id, near_duplicates, packing, quality_lm, token_counts, toxicity
+from weblens.llm import (class_lm, decontamination, html_text, language_id, near_duplicates, packing, quality_lm, token_counts,
+                         toxicity, vector_search)
 from weblens.llm.common import corpus_table, in_fold, tokenizer_file
 
 
@@ -72,3 +73,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles, directly or through others."""
     return near_duplicates.near_duplicates(corpus_table(spark, root, "documents"), shingle_words=3, similarity=0.85)
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a class-based bigram model of six sevenths of them."""
+    return class_lm.score_texts(corpus_table(spark, root, "documents"), in_fold(F.col("doc_id"), 7, 2))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in steps of 1/1024."""
+    stored_vectors = vector_search.usable(corpus_table(spark, root, "embeddings"))
+    vectors = stored_vectors.select("vec_id", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")).alias("vector"))
+    best = vector_search.top_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+    return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", F.col("score").cast("bigint").alias("score"))
