@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblens.llm.common import ascii_words, stored
+from weblens.llm.common import ascii_words, fetched, stored
 
 OWN_UNITS = 1024
 ENDINGS = 256
@@ -209,18 +209,18 @@ def score_texts(docs: DataFrame, held_out: Column, lexicon: int = LEXICON, class
     counts = stored(train.mapInPandas(_word_counts, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")))
 
     # The lowest count at which no more than ``lexicon`` words are as frequent.
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    by_count = fetched(counts.groupBy("n").agg(F.count("*").alias("words"))).sort_values("n", ascending=False)
     total, distinct = int((by_count["n"] * by_count["words"]).sum()), int(by_count["words"].sum())
     fits = by_count["n"][by_count["words"].cumsum() <= lexicon]
     least = int(fits.min()) if len(fits) else 1 << 62
-    frequent = counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent = fetched(counts.filter(F.col("n") >= least)).sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in frequent["word"]]
     units = np.array([i if i < OWN_UNITS else ending(w) for i, w in enumerate(words)], np.int64)
     known = spark.sparkContext.broadcast(Lexicon({w: i for i, w in enumerate(words)}, frequent["n"].to_numpy(np.int64), units))
     rare = counts.filter(F.col("n") < least)
 
     size = OWN_UNITS + ENDINGS
-    pairs = train.mapInPandas(_unit_bigrams(known), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = fetched(train.mapInPandas(_unit_bigrams(known), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n")))
     bigrams = np.zeros(size * size)
     bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     different = np.bincount(units, minlength=size).astype(float)

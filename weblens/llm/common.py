@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,11 @@ def ascii_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def fetched(df: DataFrame) -> pd.DataFrame:
+    """A small result on the driver, sent as Arrow columns and not row by row."""
+    return df.toArrow().to_pandas()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, where: Column | None = None) -> DataFrame:
     """``doc_id, text, lang, label`` of up to ``rows`` labelled documents, stored for repeated use.
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from weblens.functions.ranking import top_per_group
+from weblens.llm.common import fetched
 
 LENGTHS = (1, 2, 3, 4)
 BITS = 13
@@ -103,9 +104,9 @@ def fit(docs: DataFrame, where: Column | None = None, per_language: int = PER_LA
     if where is not None:
         known = known.filter(where)
     chosen = top_per_group(known.select("lang", "doc_id"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], per_language)
-    examples = (docs.filter(F.col("text").isNotNull()).select("doc_id", "lang", "text")
-                .join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
-                .mapInPandas(_packed_rows, "lang STRING, bits BINARY").toPandas())
+    examples = fetched(docs.filter(F.col("text").isNotNull()).select("doc_id", "lang", "text")
+                       .join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+                       .mapInPandas(_packed_rows, "lang STRING, bits BINARY"))
     if examples.empty:
         return None
     rows = np.unpackbits(np.frombuffer(b"".join(examples["bits"]), np.uint8)).reshape(len(examples), -1).astype(np.float32)

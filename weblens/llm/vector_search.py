@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from weblens.functions.ranking import top_per_group
-from weblens.llm.common import stored
+from weblens.llm.common import fetched, stored
 
 PIVOTS = 64
 RING = 256
@@ -146,7 +146,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: in
     width, longest = vectors.agg(F.max(F.size("vector")), F.max(length)).first()
     if width is None:
         return spark.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toPandas()
+    sample = fetched(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots))
     near = _matrix(sample["vector"], width)
     marks = _lifted(near, longest)
     index = stored(vectors.withColumn("key", _key(marks, width, longest)(F.col("vector")))
