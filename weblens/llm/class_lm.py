@@ -130,7 +130,7 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
             gain = (_xlogx(between + after) - _xlogx(between)).sum(axis=1) + (_xlogx(between.T + before) - _xlogx(between.T)).sum(axis=1)
             own = between.diagonal()
             gain += _xlogx(own + after + before + self_) + _xlogx(own) - _xlogx(own + after) - _xlogx(own + before)
-            for sums, more in ((between.sum(axis=1), after.sum() + self_), (between.sum(axis=0), before.sum() + self_)):
+            for sums, more in ((between.sum(axis=1) + before, after.sum() + self_), (between.sum(axis=0) + after, before.sum() + self_)):
                 gain -= _xlogx(sums + more) - _xlogx(sums)
             new = int(gain.argmax())
             if gain[new] <= gain[old] + 1e-9:

@@ -13,6 +13,7 @@ documents, and the matches add up.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -118,22 +119,23 @@ def merged(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int,
     return out
 
 
-_built: dict[int, ahocorasick.Automaton] = {}
+_built: dict[str, ahocorasick.Automaton] = {}
 
 
-def _search(patterns: Broadcast) -> ahocorasick.Automaton:
-    """The automaton of a broadcast block, built once in each worker process."""
-    key = patterns._jbroadcast_id if hasattr(patterns, "_jbroadcast_id") else id(patterns)
-    if key not in _built:
+def _search(name: str, patterns: Broadcast) -> ahocorasick.Automaton:
+    """The automaton of the block called ``name``, built once in each worker process."""
+    if name not in _built:
         _built.clear()
-        _built[key] = automaton(patterns.value)
-    return _built[key]
+        _built[name] = automaton(patterns.value)
+    return _built[name]
 
 
 def _finder(patterns: Broadcast):
+    name = uuid.uuid4().hex
+
     @pandas_udf(FOUND)
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        known = _search(patterns)
+        known = _search(name, patterns)
         for texts, before in batches:
             rows = []
             for text, items, spans in zip(texts, before["items"], before["spans"]):
