@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from weblens.sources import textio
 from weblens.sources.logfiles import read_log_text, read_log_tsv
@@ -80,11 +81,19 @@ def test_counts_text_and_ranked_tsv_bytes(spark, tmp_path):
     assert _part_bytes(str(tmp_path / "ranked")) == b'""\t3\n/a\t2\n"/q\\"x"\t1\n'
 
 
+def test_trimmed_paths_are_not_quoted(spark, tmp_path):
+    rows = spark.createDataFrame([("/\t", 3), (" /b\tc ", 2)], "path STRING, count BIGINT")
+    textio.write_ranked_tsv(rows.coalesce(1), str(tmp_path / "ranked"))
+    assert _part_bytes(str(tmp_path / "ranked")) == b'/\t3\n"/b\tc"\t2\n'
+
+
 def test_writers_refuse_an_existing_folder(spark, tmp_path):
-    rows = spark.createDataFrame([("h", "/p/")], "host STRING, path STRING")
-    textio.write_pair_table(rows, str(tmp_path / "pairs"))
-    with pytest.raises(Exception):
-        textio.write_pair_table(rows, str(tmp_path / "pairs"))
+    rows = spark.createDataFrame([("h", "/p/", 1)], "host STRING, path STRING, count BIGINT")
+    writers = [textio.write_pair_table, lambda r, p: textio.write_counts_text(r, p, "path"), textio.write_ranked_tsv]
+    for i, write in enumerate(writers):
+        write(rows, str(tmp_path / f"out{i}"))
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            write(rows, str(tmp_path / f"out{i}"))
 
 
 def test_pair_table_round_trip_keeps_later_tabs(spark, tmp_path):

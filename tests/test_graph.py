@@ -155,3 +155,13 @@ def test_similar_hosts_needs_a_positive_k(spark):
     frame = spark.createDataFrame([("a", "/x/1")], "host STRING, path STRING")
     with pytest.raises(ValueError):
         similar_hosts(frame, 0)
+
+
+def test_mirror_groups_by_hand(spark):
+    from tests.conftest import log_frame
+    from weblens.operators.graph import mirror_host_groups
+    urls = ["a.example/x/1", "a.example/x/2", "b.example/x/2/", "B.example/x/1", "c.example/x/1", "d.example/top", "e.example/x/1"]
+    log = log_frame(spark, [("u", "1", f"http://{u}") for u in urls] + [("u", "1", None)])
+    assert sorted(map(tuple, mirror_host_groups(log).collect())) == [
+        ("a.example", "a.example", 2, 2), ("b.example", "a.example", 2, 2), ("c.example", "c.example", 2, 1),
+        ("d.example", "d.example", 1, 0), ("e.example", "c.example", 2, 1)]

@@ -56,6 +56,24 @@ def host_path_components(log: DataFrame) -> DataFrame:
     return connected_components(hosts, edges)
 
 
+def mirror_host_groups(log: DataFrame) -> DataFrame:
+    """``host, mirror_group, hosts, paths``: std hosts that serve exactly the same deep paths.
+
+    A host's path set is summed up as its size and two 64-bit checksums that
+    don't depend on order, so no host's paths are gathered in one row. A host
+    without deep paths is a group alone.
+    """
+    hosts, edges = host_path_edges(log)
+    sums = edges.groupBy("host").agg(
+        F.count(F.lit(1)).alias("paths"), F.bit_xor(F.xxhash64("path")).alias("a"),
+        F.bit_xor(F.xxhash64(F.reverse("path"), F.lit(1))).alias("b"))
+    groups = sums.groupBy("paths", "a", "b").agg(F.min("host").alias("mirror_group"), F.count(F.lit(1)).alias("hosts"))
+    grouped = sums.join(groups, ["paths", "a", "b"])
+    return hosts.join(grouped, "host", "left").select(
+        "host", F.coalesce("mirror_group", "host").alias("mirror_group"), F.coalesce("hosts", F.lit(1)).cast("bigint").alias("hosts"),
+        F.coalesce("paths", F.lit(0)).cast("bigint").alias("paths"))
+
+
 _SLACK = 1e-9  # widens the size range so rounding never drops a class
 
 

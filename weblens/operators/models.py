@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
@@ -24,6 +25,7 @@ from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.operators.registry import host_registry_current, uid_labels_current
 from weblens.operators.traffic import std_visits
+from weblens.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -48,54 +50,30 @@ BOT_FEATURES = ["crawl_share", "log_crawl", "log_visits", "query_share", "log_ga
 def visitor_features(log_df: DataFrame) -> DataFrame:
     """Per-visitor behaviour features from the whole log."""
     rows = log_df.filter(T.is_visitor("uid")).select(
-        "uid", "url", "ts", T.event_epoch("ts").alias("e"),
-        F.when(~U.std_unreadable("url"), U.std_host("url")).alias("host"),
+        "uid", "url", T.event_epoch("ts").alias("e"),
         F.lower(F.substring_index(U.stripped(U.std_path(F.coalesce("url", F.lit("")))), "/", -1)).alias("leaf"))
     agg = rows.groupBy("uid").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("url").alias("urls"),
-        F.count_distinct("host").alias("hosts"),
         F.count_if(F.col("leaf").isin(*_CRAWL_PATHS)).alias("crawl"),
         F.count_if(U.raw_query(F.col("url")).isNotNull()).alias("queries"),
-        F.count_if(F.col("url").isNotNull() & (U.url_scheme("url") == "")).alias("bare"),
-        F.count_if(F.col("ts").rlike(r"^[0-9]{1,10}\z")).alias("epochs"),
         F.count_distinct(F.floor(F.col("e") / 3600)).alias("hours"),
-        F.count_if(F.pmod(F.floor(F.col("e") / 3600), F.lit(24)) < 6).alias("night"),
         (F.max("e") - F.min("e")).alias("span"))
     n = F.col("n")
     return agg.select(
         "uid", "n",
         F.log1p(n).alias("log_visits"),
-        (F.col("urls") / n).alias("url_share"),
-        (F.col("hosts") / n).alias("host_share"),
         (F.col("crawl") / n).alias("crawl_share"),
         (F.col("queries") / n).alias("query_share"),
-        (F.col("bare") / n).alias("bare_share"),
-        (F.col("epochs") / n).alias("epoch_share"),
-        (F.col("hours") / n).alias("hour_share"),
-        (F.col("night") / n).alias("night_share"),
         F.log1p(F.coalesce(F.col("span") / F.greatest(n - 1, F.lit(1)), F.lit(0.0))).alias("log_gap"),
         F.log1p(F.col("hours")).alias("log_hours"),
         F.log1p(F.col("crawl")).alias("log_crawl"))
 
 
 def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
-    """Area under the ROC curve of ``score`` against a 0/1 ``label``.
-
-    The probability that a random positive scores above a random negative
-    (ties count half), from per-score counts: one aggregation, then a running
-    sum over the distinct scores. None when one class is missing.
-    """
-    per_score = scored.groupBy(score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    # One row per distinct score of the evaluation set.
-    below = F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1))
-    wins = per_score.select("pos", "neg", F.coalesce(below, F.lit(0)).alias("below"))
-    row = wins.agg(F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("w"),
-                   F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()[0]
-    if not row.p or not row.n:
+    """Area under the ROC curve of ``score`` against a 0/1 ``label``; None when one class is missing."""
+    if scored.select(label).distinct().count() < 2:
         return None
-    return float(row.w) / (row.p * row.n)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0).evaluate(scored)
 
 
 def held_out_uid(uid: str = "uid"):
@@ -110,7 +88,8 @@ def bot_user_classifier(log_df: DataFrame, labels: DataFrame) -> ModelResult:
     (robots, sitemap, favicon), volume, query use, pace and active hours.
     The fit is deterministic for the same inputs.
     """
-    feats = visitor_features(log_df).fillna(0.0)
+    checkpoint_root(log_df.sparkSession)
+    feats = visitor_features(log_df).fillna(0.0).checkpoint()  # used by the fit, the check and the output
     current = uid_labels_current(labels).select("uid", F.col("is_bot").cast("double").alias("label"))
     labelled = feats.join(current, "uid")
     train = labelled.filter(~held_out_uid())
@@ -146,56 +125,43 @@ def bot_score_by_host(log_df: DataFrame, scores: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ categories
 
-def host_tokens(log_df: DataFrame) -> DataFrame:
-    """Per std host and token, the share of the host's rows using it.
+def host_features(log_df: DataFrame, buckets: int = 512) -> DataFrame:
+    """``host, rows, features``: per std host, the share of its rows in each token bucket, and its log size.
 
-    Tokens are the lower-cased first path segment (``p:``) and the
-    lower-cased parameter names (``q:``) of each row.
+    Tokens are the lower-cased first path segment (``p:``) and the lower-cased
+    parameter names (``q:``) of each row, hashed into ``buckets``. Each row
+    also counts once in bucket -1, which gives the host's number of rows.
     """
     rows = std_visits(log_df).filter(F.col("host").isNotNull() & (F.col("host") != "")).select(
         "host", "path", U.raw_query("url").alias("query"))
     first = F.lower(F.get(F.filter(F.split("path", "/"), lambda s: s != ""), 0))
     names = F.transform(P.name_set(F.coalesce("query", F.lit(""))), lambda n: F.concat(F.lit("q:"), F.lower(n)))
     tokens = F.array_union(F.array(F.concat(F.lit("p:"), F.coalesce(first, F.lit("")))), names)
-    per_row = rows.select("host", F.explode(tokens).alias("token"))
-    counts = per_row.groupBy("host", "token").agg(F.count(F.lit(1)).alias("n"))
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(totals, "host").select("host", "token", (F.col("n") / F.col("rows")).alias("share"), "rows")
-
-
-def host_category_classifier(log_df: DataFrame, registry: DataFrame, vocabulary: int = 300,
-                             min_hosts: int = 3) -> ModelResult:
-    """Predict the category of unregistered and held-out hosts.
+    hashed = F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(buckets)).cast("int"))
+    counts = rows.select("host", F.explode(F.concat(hashed, F.array(F.lit(-1)))).alias("bucket")).groupBy("host", "bucket").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_host = counts.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("held"))
+    total = F.col("held")[F.lit(-1)]
+    shares = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.coalesce(F.col("held")[i] / total, F.lit(0.0)))
+    return by_host.select("host", total.alias("rows"), F.concat(shares, F.array(F.log1p(total))).alias("features"))
 
-    The vocabulary is the ``vocabulary`` tokens used by most hosts (at least
-    ``min_hosts``); it is the only thing collected from the cluster.
-    """
-    shares = host_tokens(log_df)
-    vocab_rows = (shares.groupBy("token").agg(F.count(F.lit(1)).alias("hosts"))
-                  .filter(F.col("hosts") >= min_hosts).orderBy(F.col("hosts").desc(), F.col("token"))
-                  .limit(vocabulary).collect())
-    vocab = [r.token for r in vocab_rows]
-    wide = shares.groupBy("host").pivot("token", vocab).agg(F.first("share")).fillna(0.0)
-    sizes = shares.select("host", F.log1p("rows").alias("log_rows")).distinct()
-    cols = [f"t{i}" for i in range(len(vocab))]
-    wide = wide.toDF("host", *cols).join(sizes, "host")
 
+def host_category_classifier(log_df: DataFrame, registry: DataFrame, buckets: int = 512) -> ModelResult:
+    """Predict the category of unregistered and held-out hosts from all tokens that they serve."""
+    checkpoint_root(log_df.sparkSession)
+    features = host_features(log_df, buckets).checkpoint()  # used by the fit, the check and the output
     reg = host_registry_current(registry).select("host", "host_id", "category")
     index = F.create_map(*[x for i, c in enumerate(CATEGORIES) for x in (F.lit(c), F.lit(float(i)))])
-    data = wide.join(reg, "host", "left").withColumn("label", index[F.col("category")])
+    data = features.withColumn("features", array_to_vector("features")).join(reg, "host", "left").withColumn(
+        "label", index[F.col("category")])
     matched = F.col("host_id").isNotNull()
     held = matched & (F.pmod(F.col("host_id"), F.lit(2)) == 0)
     train = data.filter(matched & ~held & F.col("label").isNotNull())
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=cols + ["log_rows"], outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=200,
-                           regParam=0.001),
-    ]).fit(train)
+    model = LogisticRegression(family="multinomial", maxIter=200, regParam=0.001).fit(train)
     names = F.array(*[F.lit(c) for c in CATEGORIES])
     predicted = model.transform(data.filter(~matched | held)).withColumn(
         "predicted", F.element_at(names, F.col("prediction").cast("int") + 1))
-    check = predicted.filter(held & F.col("label").isNotNull()).join(
-        shares.select("host", "rows").distinct().filter(F.col("rows") >= 20), "host")
+    check = predicted.filter(held & F.col("label").isNotNull() & (F.col("rows") >= 20))
     acc = check.agg(F.avg((F.col("predicted") == F.col("category")).cast("double"))).collect()[0][0]
     if acc is not None:
         log.info("category classifier held-out accuracy: %.4f", acc)

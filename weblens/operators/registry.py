@@ -4,9 +4,9 @@ The registry and the label table are reduced to one current row per key
 with ``max_by``/``min_by`` aggregations (partial on each task, no window
 over a key). Visits are pre-aggregated per (host, uid) before they meet the
 registry or the labels, so the joins see one row per pair instead of one
-per visit. Join strategy is left to the planner: with adaptive execution a
-side found small at run time is broadcast, a large one is sort-merge joined
-and skewed partitions are split.
+per visit. Join strategy is left to the planner: a side found small at run
+time is broadcast, a large one is sort-merge joined. Joins on the host deal
+each host's rows to several places, so that a hub host does not fill one task.
 """
 
 from __future__ import annotations
@@ -57,32 +57,44 @@ def _host_uid_visits(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread: str, parts: int = 16) -> DataFrame:
+    """Inner join on ``key`` that deals the rows of each key to ``parts`` places.
+
+    A hub host has a large share of all rows; a hash of ``spread`` says which
+    copy of the table's row each of them meets. The table has one short row for
+    each key, so the copies are cheap.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, "_part"]).drop("_part")
+
+
 def category_path_host_counts(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct registered hosts per (category, stripped path)."""
     reg = host_registry_current(registry).select("host", "category")
-    matched = _host_paths(log).join(reg, "host")
+    matched = spread_join(_host_paths(log), reg, "host", "path")
     return matched.groupBy("category", "path").agg(F.count(F.lit(1)).alias("hosts"))
 
 
 def site_path_counts(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct registered sites per stripped path."""
     reg = host_registry_current(registry).select("host", "site_id")
-    matched = _host_paths(log).join(reg, "host").select("site_id", "path").distinct()
+    matched = spread_join(_host_paths(log), reg, "host", "path").select("site_id", "path").distinct()
     return matched.groupBy("path").agg(F.count(F.lit(1)).alias("sites"))
 
 
 def unregistered_host_visits(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Visits and visitors of std hosts that have no registration."""
     reg = host_registry_current(registry).select("host")
-    pairs = _host_uid_visits(log).filter(F.col("host") != "").join(reg, "host", "left_anti")
-    return pairs.groupBy("host").agg(
+    hosts = _host_uid_visits(log).filter(F.col("host") != "").groupBy("host").agg(
         F.sum("n").alias("visits"), F.count(F.when(T.is_visitor("uid"), F.col("uid"))).alias("visitors"))
+    return hosts.join(reg, "host", "left_anti")
 
 
 def country_visit_counts(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Visits, visitors and hosts per country of the registered host."""
     reg = host_registry_current(registry).select("host", "country")
-    matched = _host_uid_visits(log).join(reg, "host")
+    matched = spread_join(_host_uid_visits(log), reg, "host", "uid")
     return matched.groupBy("country").agg(
         F.sum("n").alias("visits"),
         F.count_distinct(F.when(T.is_visitor("uid"), F.col("uid"))).alias("visitors"),

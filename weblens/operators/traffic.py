@@ -103,6 +103,15 @@ def duplicate_visit_report(log: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
+def visitor_retention(log: DataFrame) -> DataFrame:
+    """Visitors by the UTC day of their first visit and the number of days after it."""
+    days = log.filter(T.is_visitor("uid")).select("uid", T.utc_day(T.event_epoch("ts")).alias("day")).filter(
+        F.col("day").isNotNull()).distinct()
+    first = days.groupBy("uid").agg(F.min("day").alias("cohort"))
+    return (days.join(first, "uid").groupBy("cohort", F.date_diff("day", "cohort").alias("days_later"))
+            .agg(F.count(F.lit(1)).alias("visitors")))
+
+
 # --------------------------------------------------------------- hosts
 
 def host_visit_counts(log: DataFrame) -> DataFrame:

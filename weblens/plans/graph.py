@@ -54,3 +54,22 @@ def host_similarity_top_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each std host's five std hosts with the most alike deep-path sets."""
     checkpoint_root(spark)
     return G.host_similarity_top_pairs(visit_log(spark, root))
+
+
+# Hosts by their sorted list of deep paths.
+MIRROR_HOST_GROUPS_SQL = _P + """
+, h AS (SELECT DISTINCT std_host AS host FROM p WHERE NOT std_bad AND std_host IS NOT NULL AND std_host <> '')
+, e AS (SELECT DISTINCT std_host AS host, stripped AS path FROM p
+        WHERE NOT std_bad AND std_host IS NOT NULL AND std_host <> ''
+          AND len(list_filter(string_split(stripped, '/'), lambda x: x <> '')) >= 2)
+, s AS (SELECT host, list(path ORDER BY path) AS served FROM e GROUP BY host)
+, g AS (SELECT served, min(host) AS mirror_group, count(*) AS hosts FROM s GROUP BY served)
+SELECT h.host, coalesce(g.mirror_group, h.host) AS mirror_group, coalesce(g.hosts, 1) AS hosts,
+       CAST(coalesce(len(s.served), 0) AS BIGINT) AS paths
+FROM h LEFT JOIN s ON s.host = h.host LEFT JOIN g ON g.served = s.served
+"""
+
+
+def mirror_host_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each std host with the group of hosts that serve exactly the same deep paths."""
+    return G.mirror_host_groups(visit_log(spark, root))

@@ -342,3 +342,17 @@ def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Sessions and visits per whole minute of session length."""
     checkpoint_root(spark)
     return S.session_duration_histogram(visit_log(spark, root))
+
+
+# Visitors by the date of their first visit and the days from then to each date seen.
+VISITOR_RETENTION_SQL = _P + f"""
+, d AS (SELECT DISTINCT uid, {_DAY} AS day FROM p WHERE visitor AND ev IS NOT NULL)
+, f AS (SELECT uid, min(day) AS cohort FROM d GROUP BY uid)
+SELECT f.cohort, CAST(d.day - f.cohort AS INTEGER) AS days_later, count(*) AS visitors
+FROM d JOIN f USING (uid) GROUP BY 1, 2
+"""
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each day's new visitors come back how many days later."""
+    return X.visitor_retention(visit_log(spark, root))

@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = current.get()
         return root.rstrip("/")
     if not root:
+        if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="weblens-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

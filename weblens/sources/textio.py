@@ -50,8 +50,13 @@ def read_counts_text(spark: SparkSession, path: str, key: str, count: str = "cou
 def write_ranked_tsv(ranked: DataFrame, path: str, cols: tuple[str, ...] = ("path", "count")) -> None:
     """Store rows in their current order as TSV with CSV quoting and no
     header: surrounding white space is trimmed, ``''`` is written as ``""``
-    and a field holding a quote or TAB is quoted with ``\\"`` escapes."""
-    ranked.select(*cols).write.mode("errorifexists").csv(path, sep="\t")
+    and a field holding a quote or TAB is quoted with ``\\"`` escapes.
+
+    Text is trimmed before it is written: the writer decides on quotes first and
+    would quote a field for a TAB that it then removes."""
+    text = {f.name for f in ranked.schema.fields if f.dataType.simpleString() == "string"}
+    trimmed = [F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "").alias(c) if c in text else F.col(c) for c in cols]
+    ranked.select(*trimmed).write.mode("errorifexists").csv(path, sep="\t")
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
