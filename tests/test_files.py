@@ -109,3 +109,19 @@ def test_lines_read_back_in_order(spark, tmp_path):
     got = textio.read_lines_in_order(spark, str(tmp_path / "c")).collect()
     assert [r.pos for r in got] == list(range(1, 201))
     assert [r.line for r in got] == [f"/p{i:03d}\t{i}" for i in range(200)]
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    # Lines of very different lengths, so that splits hold different numbers of them.
+    lines = [f"u{i}\t{i}\t" + "x" * (i * 37 % 900) for i in range(2000)]
+    _write(str(tmp_path / "logs"), "a.tsv", lines)
+    _write(str(tmp_path / "logs"), "b.tsv", lines[:3])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_log_text(spark, str(tmp_path / "logs"))
+        assert rows.rdd.getNumPartitions() > 1
+        got = sorted((r.file[-5:], r.line_no, r.uid) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("a.tsv", i + 1, f"u{i}") for i in range(2000)] + [("b.tsv", i + 1, f"u{i}") for i in range(3)]

@@ -16,7 +16,7 @@ and 1-based line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "uid STRING, ts STRING, url STRING"
@@ -50,20 +50,23 @@ def parse_tsv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Lines of text files with their file and 1-based line number.
 
-    ``path`` may name a file, a folder or a glob. Each file is read whole so
-    that lines can be numbered; a final line end does not start a new line.
-    Files are the unit of work, so one file must fit in one task. With
-    ``relative_to`` (a folder) file names are given relative to it.
+    ``path`` may name a file, a folder or a glob; a final line end does not
+    start a new line. Files of any size are read in splits. Lines are counted
+    within each split, and a table with one row for each split says how many
+    lines of the file lie before it. With ``relative_to`` (a folder) file names
+    are given relative to it.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file", "block", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
+    numbered = lines.join(splits, ["file", "block"]).select(
+        "file", (F.col("row") + F.col("shift") + 1).cast("bigint").alias("line_no"), "line")
     if relative_to:
-        files = files.withColumn("file", F.substring_index("file", relative_to.rstrip("/") + "/", -1))
-    body = F.regexp_replace("value", r"(\r\n|\n|\r)\z", "")
-    lines = files.select("file", F.posexplode(F.split(body, r"\r\n|\n|\r", -1)).alias("i", "line"),
-                         F.length("value").alias("_n"))
-    return lines.filter(F.col("_n") > 0).select(
-        "file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+        numbered = numbered.withColumn("file", F.substring_index("file", relative_to.rstrip("/") + "/", -1))
+    return numbered
 
 
 def read_log_text(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
