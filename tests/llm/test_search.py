@@ -57,6 +57,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near.near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_rows_with_one_id_are_linked_by_their_own_text(spark):
+    a, b = sentences(5, WORDS, 2, 80)
+    rows = [(5, a), (5, b), (6, f"{a} x"), (8, f"{b} y"), (3, f"{b} z")]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(3, 3), (5, 3), (5, 5), (6, 5), (8, 3)]
+
+
 def test_matches_needed_leaves_little_to_chance():
     assert near.matches_needed(0.85, 64) < 0.85 * 64
     assert near.matches_needed(1.0, 64) == 64

@@ -110,7 +110,7 @@ def _sign(size: int, coordinates: int):
                 if full:
                     for i, row in zip(full, signatures([sets[i] for i in full], coordinates)):
                         digests[i], marks[i] = _digest(sets[i]), row.view(np.int32)
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "mark": part["mark"], "n_shingles": [len(s) for s in sets],
                                     "digest": digests, "signature": marks})
 
     return sign
@@ -188,12 +188,15 @@ def _check(size: int, percent: int):
 
 
 def exact_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """``digest, root`` of the sets linked by exact similarity; links are sought within candidate groups."""
+    """``digest, root`` of the sets linked by exact similarity; links are sought within candidate groups.
+
+    A set's text is found by document id and text hash (``mark``), as rows may share an id.
+    """
     member = groups.select(F.col("node").alias("digest"), "root").union(groups.select("root", "root").distinct())
-    member = stored(sets.join(member, "digest").select("doc_id", "digest", "root"))
+    member = stored(sets.join(member, "digest").select("doc_id", "mark", "digest", "root"))
     if member.count() <= BROADCAST_ROWS:
         member = F.broadcast(member)
-    texts = stored(docs.join(member, "doc_id"))
+    texts = stored(docs.join(member, ["doc_id", "mark"]))
     sizes = texts.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))
     texts = texts.join(sizes, "root")
@@ -217,19 +220,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     all dropped.
     """
     percent = round(100 * similarity)
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
     signed = stored(rows.mapInPandas(_sign(shingle_words, coordinates),
-                                     "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature ARRAY<INT>"))
+                                     "doc_id BIGINT, mark BIGINT, n_shingles BIGINT, digest BINARY, signature ARRAY<INT>"))
     sets = signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    sets = stored(sets)
+        F.min(F.struct("doc_id", "mark")).alias("text"), F.first("signature").alias("signature"))
+    sets = stored(sets.select("digest", "text.*", "signature"))
     groups = candidate_groups(sets, coordinates, matches_needed(percent / 100, coordinates, miss))
-    linked = exact_groups(rows, sets.select("digest", "doc_id"), groups, shingle_words, percent)
+    linked = exact_groups(rows, sets.select("digest", "doc_id", "mark"), groups, shingle_words, percent)
     roots = sets.select("digest", "doc_id").join(linked, "digest", "left").select(
         "digest", "doc_id", F.coalesce("root", "digest").alias("root"))
     lowest = roots.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     known = roots.join(lowest, "root").select("digest", F.col("lowest").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.drop("signature").join(known, "digest", "left").select(
+    return signed.drop("signature", "mark").join(known, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
