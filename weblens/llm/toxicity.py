@@ -30,7 +30,7 @@ from pyspark.sql.functions import pandas_udf
 from weblens.llm.common import free_name, labelled_sample
 from weblens.llm.decontamination import normalised
 
-STEM = 4
+STEM = 5
 COST = 0.05
 ERRORS = 2.0
 #: Segment score from which the exponential fall is fitted.
