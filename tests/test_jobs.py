@@ -46,10 +46,15 @@ def test_param_job_counts_lines_without_query(spark, small_dir, tmp_path):
 def test_ingest_twice_keeps_one_row_per_line(spark, small_dir, tmp_path):
     lines = log_lines(spark, small_dir)
     target = str(tmp_path / "ingest")
-    jobs.ingest_lines(spark, lines, target)
-    jobs.ingest_lines(spark, lines.filter(F.col("file") < "collect/2026-02-10"), target)
-    visits = spark.read.parquet(f"{target}/visits")
-    bad = spark.read.parquet(f"{target}/quarantine")
+    early = lines.filter(F.col("file") < "collect/2026-02-10")
+    files = lines.select("file").distinct().count()
+    first = jobs.ingest_lines(spark, early, target)
+    # Made-up leftovers of a stopped load, which never count.
+    spark.createDataFrame([("left over", 1, "x")], "file STRING, line_no BIGINT, text STRING").write.parquet(f"{target}/quarantine/run=1")
+    assert jobs.quarantined_lines(spark, target).filter("file = 'left over'").count() == 0
+    assert 0 < first < files and jobs.ingest_lines(spark, lines, target) == files - first
+    assert jobs.ingest_lines(spark, early, target) == 0
+    visits, bad = jobs.ingested_visits(spark, target), jobs.quarantined_lines(spark, target)
     assert visits.count() == visits.select("file", "line_no").distinct().count()
     assert visits.count() + bad.count() == lines.count()
 

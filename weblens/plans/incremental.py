@@ -1,18 +1,9 @@
 """Counts kept current over a growing set of log files, one run at a time.
 
-State lives in a folder of small tables, each partitioned by run number:
-
-* ``pairs/run=n``: distinct pairs first seen in run ``n``;
-* ``files/run=n``: the log files taken in run ``n``;
-* ``counts/run=n``: the counts after run ``n``;
-* ``commits/run=n``: written last; only runs with a commit count.
-
-A run takes not-yet-taken files in name order, finds the batch's distinct
-pairs, keeps those not already stored (an anti-join against the committed
-pair table), adds the new pairs' counts to the previous counts and commits.
-Each part of a run is written with overwrite into its own ``run=n`` folder,
-so a run that stopped part way is simply done again under the same number:
-nothing is counted twice and a taken file is never taken again.
+Beside the files taken and the commits (:mod:`weblens.sources.runs`), the state
+holds the distinct pairs first seen in each run and the counts after it. A run
+finds the new files' distinct pairs, keeps those not stored yet, and adds their
+counts to the previous ones. Nothing is counted twice, also after a stop.
 """
 
 from __future__ import annotations
@@ -26,6 +17,7 @@ from pyspark.sql import functions as F
 from weblens.operators import counts as C
 from weblens.plans.jobs import PARAM_PAGE_COUNTS_JOB_SQL, PATH_HOST_COUNTS_JOB_SQL
 from weblens.session import scratch_path
+from weblens.sources import runs
 from weblens.sources.logfiles import cut_log_lines
 from weblens.sources.tables import log_lines
 
@@ -56,60 +48,27 @@ PAGES_PER_PARAM = PairCount(
     lambda pairs: pairs.filter(F.col("param") != ""))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, run BIGINT")
-    return spark.read.schema(f"{schema}, run BIGINT").parquet(path)
-
-
-def committed_runs(spark: SparkSession, state: str) -> DataFrame:
-    return _table(spark, f"{state}/commits", "committed BOOLEAN").select("run")
-
-
-def _committed(spark: SparkSession, state: str, name: str, schema: str) -> DataFrame:
-    return _table(spark, f"{state}/{name}", schema).join(committed_runs(spark, state), "run", "left_semi")
-
-
 def current_counts(spark: SparkSession, state: str, spec: PairCount) -> DataFrame:
     """Counts after the last committed run."""
-    runs = committed_runs(spark, state).agg(F.max("run").alias("run"))
-    counts = _table(spark, f"{state}/counts", f"{spec.key} STRING, count BIGINT")
-    return counts.join(runs, "run", "left_semi").select(spec.key, "count")
+    counts = runs.stored_table(spark, state, "counts", f"{spec.key} STRING, count BIGINT")
+    return counts.filter(F.col("run") == runs.next_run(spark, state) - 1).select(spec.key, "count")
 
 
 def run_once(spark: SparkSession, lines: DataFrame, state: str, spec: PairCount, max_files: int | None = None) -> int:
     """Take up to ``max_files`` new files; return how many were taken."""
-    last = committed_runs(spark, state).agg(F.max("run")).collect()[0][0]
-    run = 0 if last is None else last + 1
-    taken = _committed(spark, state, "files", "file STRING").select("file")
-    pending = lines.select("file").distinct().join(taken, "file", "left_anti").orderBy("file")
-    if max_files:
-        pending = pending.limit(max_files)
-    # File names only, at most max_files of them: bounded metadata.
-    chosen = [r.file for r in pending.collect()]
-    if not chosen:
+    run, files, batch = runs.take_files(spark, lines, state, max_files)
+    if not files:
         return 0
-    chosen_df = spark.createDataFrame([(f,) for f in chosen], "file STRING")
-    batch = lines.join(F.broadcast(chosen_df), "file", "left_semi")
-    stored = _committed(spark, state, "pairs", spec.pair_schema).drop("run")
+    stored = runs.committed(spark, state, "pairs", spec.pair_schema)
     fresh = spec.pairs(cut_log_lines(batch)).join(stored, list(stored.columns), "left_anti")
     fresh.write.mode("overwrite").parquet(f"{state}/pairs/run={run}")
     new_pairs = spark.read.schema(spec.pair_schema).parquet(f"{state}/pairs/run={run}")
     delta = C.count_by_key(spec.counted(new_pairs), spec.key)
-    previous = current_counts(spark, state, spec)
-    merged = previous.unionByName(delta).groupBy(spec.key).agg(F.sum("count").cast("bigint").alias("count"))
+    merged = current_counts(spark, state, spec).unionByName(delta).groupBy(spec.key).agg(
+        F.sum("count").cast("bigint").alias("count"))
     merged.write.mode("overwrite").parquet(f"{state}/counts/run={run}")
-    chosen_df.write.mode("overwrite").parquet(f"{state}/files/run={run}")
-    spark.createDataFrame([(True,)], "committed BOOLEAN").write.mode("overwrite").parquet(
-        f"{state}/commits/run={run}")
-    return len(chosen)
+    runs.commit(spark, state, run)
+    return files
 
 
 def run_until_done(spark: SparkSession, lines: DataFrame, state: str, spec: PairCount,

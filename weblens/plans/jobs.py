@@ -19,13 +19,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblens.functions import eventtime as T
 from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.operators import counts as C
 from weblens.operators import lines as L
 from weblens.operators.urls import with_std_parts
 from weblens.session import scratch_path
-from weblens.sources import textio
+from weblens.sources import runs, textio
 from weblens.sources.logfiles import cut_log_lines, parse_tsv_lines
 from weblens.plans.lines import READ_LOG_TEXT_SQL, READ_LOG_TSV_SQL
 from weblens.plans.visits import PARSED_VISITS_SQL
@@ -180,26 +181,41 @@ def ranked_path_host_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- ingest
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> tuple[str, str]:
-    """Load log lines into a visits table and a quarantine of bad lines.
+def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
+    """Load the files not loaded before; return how many there were.
 
-    Both tables are partitioned by ``file`` and written with dynamic
-    partition overwrite: loading a file again replaces exactly that file's
-    rows, so reruns (also after a stop) keep one row per (file, line_no).
+    Their lines go to a visits table, stored by UTC day of event time, and bad
+    lines to a quarantine. Files loaded by a committed run are skipped, and a
+    stopped run is done again, so there is one row for each line at all times.
     """
-    visits_path, bad_path = f"{target}/visits", f"{target}/quarantine"
-    for df, path in ((L.parsed_visits(lines), visits_path), (L.bad_lines(lines), bad_path)):
-        (df.repartition("file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file").parquet(path))
-    return visits_path, bad_path
+    run, files, batch = runs.take_files(spark, lines, target)
+    if files:
+        visits = L.parsed_visits(batch).withColumn("day", T.utc_day(F.unix_seconds("event_time")))
+        (visits.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{target}/visits/run={run}"))
+        L.bad_lines(batch).write.mode("overwrite").parquet(f"{target}/quarantine/run={run}")
+        runs.commit(spark, target, run)
+    return files
 
 
 _VISITS_TABLE = ("line_no BIGINT, uid STRING, ts STRING, url STRING, event_time TIMESTAMP, "
-                 "host STRING, path STRING, query STRING, file STRING")
+                 "host STRING, path STRING, query STRING, file STRING, day DATE")
+_QUARANTINE_TABLE = "file STRING, line_no BIGINT, text STRING"
+
+
+def ingested_visits(spark: SparkSession, target: str) -> DataFrame:
+    """All visits loaded into ``target``."""
+    return runs.committed(spark, target, "visits", _VISITS_TABLE)
+
+
+def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """All bad lines found by loads into ``target``."""
+    return runs.committed(spark, target, "quarantine", _QUARANTINE_TABLE)
 
 
 def ingest_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Load all stored log lines into a fresh visits table and return it."""
-    visits_path, _ = ingest_lines(spark, log_lines(spark, root), scratch_path(spark, "ingest"))
-    return spark.read.schema(_VISITS_TABLE).parquet(visits_path).select(
+    target = scratch_path(spark, "ingest")
+    ingest_lines(spark, log_lines(spark, root), target)
+    return ingested_visits(spark, target).select(
         "file", "line_no", "uid", "ts", "url", "event_time", "host", "path", "query")
