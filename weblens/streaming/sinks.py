@@ -57,5 +57,6 @@ def current_from_updates(spark: SparkSession, output: str, schema: str, key: lis
 def latest_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Rows of the highest batch's snapshot."""
     rows = _read(spark, output, schema)
-    last = rows.agg(F.max("batch_id").alias("last"))
-    return rows.join(last, rows.batch_id == last.last).drop("batch_id", "last")
+    # The number comes from folder names alone, and then only that folder is read.
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
