@@ -52,3 +52,11 @@ def test_top_per_group_matches_a_sort(spark):
     a = sorted([r for r in rows if r[0] == "a"], key=lambda t: (-t[2], t[1]))[:3]
     want = sorted([r + (i + 1,) for i, r in enumerate(a)] + [("b", "x", 1, 1)])
     assert got == want
+
+
+def test_host_reports_test_for_a_host_with_one_pattern(spark, small_dir):
+    log = visit_log(spark, small_dir)
+    for df in (X.host_visit_counts(log), X.top_paths_per_host(log)):
+        conditions = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+        assert sum(line.count("RLIKE") for line in conditions) == 1
+        assert sum(line.count("regexp_extract") for line in conditions) <= 2

@@ -72,3 +72,12 @@ def test_ports_and_depth(spark):
         assert got == want, url
     depths = spark.createDataFrame([("",), ("/a/b",), ("/a//b",), ("a.example/x",), ("/",)], "p STRING")
     assert [r[0] for r in depths.select(U.path_depth(F.col("p"))).collect()] == [0, 2, 2, 2, 0]
+
+
+def test_has_std_host_says_whether_there_is_one(spark):
+    hosted = ["http://a.example/x", "//a.example", "HTTP://u:p@a.example:80?q", "http://:80/", "http://[::1]/", "//[]", "//a@b#f",
+              "http://u@:9", "//a\n", "//@a"]
+    hostless = ["", "a.example/x", "http:/a", "http:///x", "http://u@/x", "//@", "//u@?q", "mailto:a@b.example", "http://", "/x//y", "//a@#b"]
+    df = spark.createDataFrame([(u, True) for u in hosted] + [(u, False) for u in hostless] + [(None, None)], "url STRING, want BOOLEAN")
+    for r in df.select("url", "want", U.has_std_host("url").alias("has"), U.std_host("url").alias("host")).collect():
+        assert r.has == r.want and (r.host is not None) == bool(r.want), r

@@ -29,6 +29,7 @@ PARAM_SCHEMES = (
 
 _SCHEME_RE = r"^([A-Za-z0-9+.-]+):"
 _NETLOC_RE = r"^(?:[A-Za-z0-9+.-]+:)?//([^/?#]*)"
+_HOSTED_RE = r"^(?:[A-Za-z0-9+.-]+:)?//[^/?#]*[^/?#@](?:[/?#]|\z)"
 _PORT_ONLY_RE = r"^[^:]+:[0-9]+\z"
 
 
@@ -101,8 +102,14 @@ def authority(url) -> Column:
 def std_unreadable(url) -> Column:
     """True for rows the std rules cannot read: a NULL URL, or an authority
     with one of ``[`` and ``]`` but not the other."""
-    net = authority(url)
-    return _col(url).isNull() | (net.contains("[") != net.contains("]"))
+    u, net = _col(url), authority(url)
+    # Few URLs hold a bracket at all; only theirs are taken apart.
+    return u.isNull() | ((u.contains("[") | u.contains("]")) & (net.contains("[") != net.contains("]")))
+
+
+def has_std_host(url) -> Column:
+    """Whether :func:`std_host` is not NULL: the authority is more than credentials."""
+    return _col(url).rlike(_HOSTED_RE)
 
 
 def host_of_authority(net) -> Column:

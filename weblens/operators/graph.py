@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from weblens.functions import urls as U
 from weblens.functions.ranking import top_per_group
-from weblens.operators.traffic import std_visits
+from weblens.operators.registry import spread_join
+from weblens.operators.traffic import hosted_visits
 
 
 def host_path_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hosts seen (not NULL or ``''``) and distinct (host, deep path) edges."""
-    rows = std_visits(log).filter(F.col("host").isNotNull() & (F.col("host") != "")).select("host", "path")
+    rows = hosted_visits(log).filter(F.col("host") != "").select("host", "path")
     hosts = rows.select("host").distinct()
     edges = rows.filter(U.path_depth("path") >= 2).distinct()
     return hosts, edges
@@ -33,16 +34,18 @@ def host_path_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def connected_components(hosts: DataFrame, edges: DataFrame) -> DataFrame:
     """``host, component``: the smallest host of each host's component."""
-    edges = edges.checkpoint()
+    # A path of one host links nothing.
+    shared = edges.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("path")
+    edges = spread_join(edges, shared, "path", "host").select("host", "path").checkpoint()
     labels = hosts.select("host", F.col("host").alias("component")).checkpoint()
     while True:
-        by_path = edges.join(labels, "host").groupBy("path").agg(F.min("component").alias("via"))
-        by_host = edges.join(by_path, "path").groupBy("host").agg(F.min("via").alias("via"))
+        by_path = spread_join(edges, labels, "host", "path").groupBy("path").agg(F.min("component").alias("via"))
+        by_host = spread_join(edges, by_path, "path", "host").groupBy("host").agg(F.min("via").alias("via"))
         spread = labels.join(by_host, "host", "left").select(
             "host", F.least("component", F.coalesce("via", "component")).alias("component"))
         target = spread.select(F.col("host").alias("component"), F.col("component").alias("jump"))
-        jumped = spread.join(target, "component", "left").select(
-            "host", F.least("component", F.coalesce("jump", "component")).alias("component")).checkpoint()
+        jumped = spread_join(spread, target, "component", "host").select(
+            "host", F.least("component", "jump").alias("component")).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("component", "before"), "host").filter(
             F.col("component") != F.col("before")).limit(1).count()
         labels = jumped

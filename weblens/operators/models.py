@@ -24,7 +24,7 @@ from weblens.functions import eventtime as T
 from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.operators.registry import host_registry_current, uid_labels_current
-from weblens.operators.traffic import std_visits
+from weblens.operators.traffic import hosted_visits
 from weblens.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def bot_score_by_host(log_df: DataFrame, scores: DataFrame) -> DataFrame:
     """Per std host: visits, visits by scored visitors and their
     visit-weighted mean bot score; visits are pre-aggregated per
     (host, visitor) before the scores are joined."""
-    per_uid = std_visits(log_df).filter(F.col("host").isNotNull()).groupBy("host", "uid").agg(
+    per_uid = hosted_visits(log_df).groupBy("host", "uid").agg(
         F.count(F.lit(1)).alias("n"))
     joined = per_uid.join(scores.select("uid", "bot_score"), "uid", "left")
     scored_n = F.when(F.col("bot_score").isNotNull(), F.col("n")).otherwise(0)
@@ -132,7 +132,7 @@ def host_features(log_df: DataFrame, buckets: int = 512) -> DataFrame:
     parameter names (``q:``) of each row, hashed into ``buckets``. Each row
     also counts once in bucket -1, which gives the host's number of rows.
     """
-    rows = std_visits(log_df).filter(F.col("host").isNotNull() & (F.col("host") != "")).select(
+    rows = hosted_visits(log_df).filter(F.col("host") != "").select(
         "host", "path", U.raw_query("url").alias("query"))
     first = F.lower(F.get(F.filter(F.split("path", "/"), lambda s: s != ""), 0))
     names = F.transform(P.name_set(F.coalesce("query", F.lit(""))), lambda n: F.concat(F.lit("q:"), F.lower(n)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
-from weblens.operators.traffic import std_visits
+from weblens.operators.traffic import hosted_visits
 
 
 def normalized_host(host: str | Column = "host") -> Column:
@@ -48,12 +48,12 @@ def uid_labels_current(labels: DataFrame) -> DataFrame:
 
 
 def _host_paths(log: DataFrame) -> DataFrame:
-    return std_visits(log).filter(F.col("host").isNotNull()).select("host", "path").distinct()
+    return hosted_visits(log).select("host", "path").distinct()
 
 
 def _host_uid_visits(log: DataFrame) -> DataFrame:
     """Visits per (std host, uid): the pre-aggregate joined to other tables."""
-    return std_visits(log).filter(F.col("host").isNotNull()).groupBy("host", "uid").agg(
+    return hosted_visits(log).groupBy("host", "uid").agg(
         F.count(F.lit(1)).alias("n"))
 
 

@@ -27,6 +27,16 @@ def std_visits(log: DataFrame) -> DataFrame:
     return with_std_parts(valid_urls(log, "std"))
 
 
+def hosted_visits(log: DataFrame) -> DataFrame:
+    """The rows of :func:`std_visits` that have a host.
+
+    The test is one pattern on the URL. ``host`` can't be NULL here, and saying
+    so keeps NULL checks on it, with all its expressions, out of the scan's filter.
+    """
+    rows = with_std_parts(valid_urls(log, "std").filter(U.has_std_host("url")))
+    return rows.withColumn("host", F.coalesce("host", F.lit("")))
+
+
 def _visitor():
     return F.when(T.is_visitor("uid"), F.col("uid"))
 
@@ -116,7 +126,7 @@ def visitor_retention(log: DataFrame) -> DataFrame:
 
 def host_visit_counts(log: DataFrame) -> DataFrame:
     """Visits, distinct visitors and distinct stripped paths per std host."""
-    return std_visits(log).filter(F.col("host").isNotNull()).groupBy("host").agg(
+    return hosted_visits(log).groupBy("host").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct(_visitor()).alias("visitors"),
         F.count_distinct("path").alias("paths"))
@@ -124,14 +134,14 @@ def host_visit_counts(log: DataFrame) -> DataFrame:
 
 def top_paths_per_host(log: DataFrame, n: int = 10) -> DataFrame:
     """Each std host's ``n`` most visited stripped paths, ties by path."""
-    visits = std_visits(log).filter(F.col("host").isNotNull()).groupBy("host", "path").agg(
+    visits = hosted_visits(log).groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("visits"))
     return top_per_group(visits, ["host"], [F.col("visits").desc(), F.col("path").asc()], n)
 
 
 def host_case_variants(log: DataFrame) -> DataFrame:
     """Std hosts seen under two or more distinct raw host spellings."""
-    rows = std_visits(log).filter(F.col("host").isNotNull()).select("host", U.raw_host("url").alias("raw"))
+    rows = hosted_visits(log).select("host", U.raw_host("url").alias("raw"))
     return (rows.groupBy("host").agg(F.count_distinct("raw").alias("spellings"), F.count(F.lit(1)).alias("visits"))
             .filter(F.col("spellings") >= 2))
 
@@ -195,7 +205,7 @@ def _row_names(df: DataFrame) -> DataFrame:
 
 def top_params_per_host(log: DataFrame, n: int = 10) -> DataFrame:
     """Each std host's ``n`` parameter names used in most visits."""
-    rows = _row_names(std_visits(log).filter(F.col("host").isNotNull()).select("url", "host"))
+    rows = _row_names(hosted_visits(log).select("url", "host"))
     used = rows.select("host", F.explode("names").alias("param")).groupBy("host", "param").agg(
         F.count(F.lit(1)).alias("visits"))
     return top_per_group(used, ["host"], [F.col("visits").desc(), F.col("param").asc()], n)
