@@ -28,6 +28,35 @@ def test_region_without_semantic_elements():
     assert main_text(page(f"<div>{links}</div><div>{ARTICLE}</div><div>{links}</div>")) == EXPECTED
 
 
+def test_article_whose_text_is_mostly_in_one_part():
+    start, items = f"<h1>Title</h1><p>{LONG}</p>", [f"{i} {LONG}" for i in range(8)]
+    expected = "\n".join(["Title", LONG, *items, "The end."])
+    rows = {"ul": "li", "ol": "li", "dl": "dd", "table": "tr", "blockquote": "p", "section": "p", "div": "p"}
+    links = "".join(f"<div><a href={i}>Link {i}</a></div>" for i in range(12))
+    for part, row in rows.items():
+        cells = "".join(f"<{row}>{'<td>' * (row == 'tr')}{i}</{row}>" for i in items)
+        text = f"{start}<{part}>{cells}</{part}><p>The end.</p>"
+        for around in ("article", "main", "div"):
+            assert main_text(page(f"<div>{links}</div><{around}>{text}</{around}><div>{links}</div>")) == expected, (part, around)
+        apart = f"<main><h1>Title</h1><article>{text.removeprefix('<h1>Title</h1>')}</article><div>{links}</div></main>"
+        assert main_text(page(apart)) == expected
+
+
+def test_names_are_weighed_against_the_text():
+    for name in ("content has-sidebar", "page with-banner"):
+        assert main_text(page(f"<div class='{name}'>{ARTICLE}<div class=sidebar><p>{LONG}</p></div></div>")) == EXPECTED
+        assert main_text(page(f"<div class='{name}'><div class='{name}'>{ARTICLE}</div></div>")) == EXPECTED
+    chapters = "".join(f"<h2 id={i}>{t}</h2><p>{LONG}</p>" for i, t in (("related-work", "Related work"), ("search", "Search")))
+    expected = f"{EXPECTED}\nRelated work\n{LONG}\nSearch\n{LONG}"
+    assert main_text(page(f"<article>{ARTICLE}{chapters}</article>")) == expected
+    chapters = chapters.replace("<h2 id", "<section id").replace("Related work</h2>", "<h2>Related work</h2>").replace(
+        "Search</h2>", "<h2>Search</h2>").replace("</p>", "</p></section>")
+    assert main_text(page(f"<article>{ARTICLE}{chapters}</article>")) == expected
+    comments = "".join(f"<p>{LONG}</p>" for _ in range(30))
+    for name in ("comments", "comment-list"):
+        assert main_text(page(f"<div>{ARTICLE}</div><div id={name}><h2>Comments</h2>{comments}</div>")) == EXPECTED
+
+
 def test_truncated_and_odd_pages(spark):
     pages = [None, "", "   ", "plain text", page(""), page(f"<article>{ARTICLE}")[:-19], "<p>x" * 500,
              "<div>" * 3000 + LONG]
