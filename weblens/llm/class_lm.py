@@ -4,12 +4,14 @@ The probability of a word is that of its class after the class of the word
 before it, times that of the word within its class. Classes come from exchange
 clustering: each word moves to the class that raises the likelihood of the
 training text most, until no move helps. The most frequent words are clustered
-one by one; all others by their ending, so rare and unseen words have a class too.
+one by one, all others by their ending at first. Then every other word of the
+training text, however rare, moves to the class that fits the classes before and
+after it best. Only words never seen in training keep the class of their ending.
 
 Counting covers the whole training text. What the driver and the tasks hold is of
 fixed size: bigram counts between the clustered units, and the counts of the
-``LEXICON`` most frequent words. The counts of all other words stay in a table,
-and the rare words of each document are joined with it.
+``LEXICON`` most frequent words. The counts and classes of all other words stay in
+a table, and the rare words of each document are joined with it.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ LEXICON = 300_000
 #: The end of a text, as a token; no word holds white space.
 END = b"\n"
 _FLUSH = 1_000_000
-_PARTS = ("doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_classes DOUBLE, "
-          "rare ARRAY<BINARY>")
+_CODED = "doc_id BIGINT, held_out BOOLEAN, numbers BINARY, rare BINARY"
+_CLASSED = "row BIGINT, doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, classes BINARY"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -46,7 +48,7 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def ending(word: bytes) -> int:
-    """Number of the unit that stands for all less frequent words with this ending."""
+    """Number of the unit that first stands for all less frequent words with this ending."""
     return OWN_UNITS + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
 
 
@@ -61,39 +63,78 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Number of each frequent word; their counts and units by number."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 24 in three bytes each."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 3, 4), np.uint8)
+    out[:, :3] = np.frombuffer(data, np.uint8).reshape(-1, 3)
+    return out.reshape(-1).view("<u4").astype(np.int64)
+
+
+def _coded(lexicon: Broadcast):
+    """Each text as numbers of words; a word outside the lexicon has the number of its ending after all others, and is kept in ``rare``."""
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get, after = lexicon.value.get, len(lexicon.value) - OWN_UNITS
+        for batch in batches:
+            numbers, rare = [], []
+            for text in batch["text"]:
+                words = tokens(text)
+                found = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+                others = np.flatnonzero(found < 0).tolist()
+                for i in others:
+                    found[i] = after + ending(words[i])
+                numbers.append(packed(found))
+                rare.append(b" ".join([words[i] for i in others]))
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "held_out": batch["held_out"], "numbers": numbers, "rare": rare})
+
+    return code
+
+
+def _summed(waiting: list[np.ndarray], name: str) -> pd.DataFrame:
+    values, times = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
+    return pd.DataFrame({name: values, "n": times})
 
-    numbers: dict[bytes, int]
-    counts: np.ndarray
-    units: np.ndarray
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words, -1 if not in the lexicon, and their units."""
-        get = self.numbers.get
-        found = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-        units = self.units[found] if len(self.units) else np.zeros(len(words), np.int64)
-        for i in np.flatnonzero(found < 0).tolist():
-            units[i] = ending(words[i])
-        return found, units
+def _unit_bigrams(units: Broadcast):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = OWN_UNITS + ENDINGS
+        waiting, n = [], 0
+        for batch in batches:
+            for data in batch["numbers"]:
+                found = units.value[unpacked(data)]
+                waiting.append(np.roll(found, 1) * size + found)  # the end token stands before the first word
+                n += len(found)
+                if n >= 4 * _FLUSH:
+                    yield _summed(waiting, "pair")
+                    waiting, n = [], 0
+        yield _summed(waiting, "pair")
+
+    return count
+
 
+def _neighbours(of_number: Broadcast, known: int, classes: int):
+    """How often each class stands after (``cell``) and before (``classes + cell``) each word that has no unit of its own."""
 
-def _unit_bigrams(lexicon: Broadcast):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, size = lexicon.value, OWN_UNITS + ENDINGS
         waiting, n = [], 0
 
         def flush() -> pd.DataFrame:
-            pairs, times = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
-            return pd.DataFrame({"pair": pairs, "n": times})
+            out = _summed(waiting, "key")
+            return pd.DataFrame({"word": out["key"] // (2 * classes), "cell": out["key"] % (2 * classes), "n": out["n"]})
 
         for batch in batches:
-            for text in batch["text"]:
-                units = known.look_up(tokens(text))[1]
-                waiting.append(np.roll(units, 1) * size + units)  # the end token stands before the first word
-                n += len(units)
-                if n >= 4 * _FLUSH:
+            for data in batch["numbers"]:
+                numbers = unpacked(data)
+                found = of_number.value[numbers]
+                at = np.flatnonzero((numbers >= OWN_UNITS) & (numbers < known))
+                key = numbers[at] * (2 * classes)
+                waiting += [key + np.roll(found, -1)[at], key + classes + np.roll(found, 1)[at]]
+                n += 2 * len(at)
+                if n >= 6 * _FLUSH:
                     yield flush()
                     waiting, n = [], 0
         yield flush()
@@ -101,6 +142,73 @@ def _unit_bigrams(lexicon: Broadcast):
     return count
 
 
+def _rare_neighbours(of_number: Broadcast, known: int, classes: int):
+    """``word, cell`` of each rare word of a text: ``cell`` is the class after it times ``classes``, plus the class before it."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, cells = [], [np.empty(0, np.int64)]
+            for data, rare in zip(batch["numbers"], batch["rare"]):
+                if rare:
+                    numbers = unpacked(data)
+                    found, at = of_number.value[numbers], np.flatnonzero(numbers >= known)
+                    words += rare.split(b" ")
+                    cells.append(np.roll(found, -1)[at] * classes + np.roll(found, 1)[at])
+            yield pd.DataFrame({"word": words, "cell": np.concatenate(cells)})
+
+    return find
+
+
+def best_classes(after: np.ndarray, before: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class of highest likelihood for each word, given how often each class stands after and before it.
+
+    ``between`` counts the words themselves in their ``old`` class, so they are taken out there.
+    """
+    def log_share(counts: np.ndarray) -> np.ndarray:
+        return np.log(counts + 0.5) - np.log(counts.sum(axis=-1, keepdims=True) + 0.5 * len(between))
+
+    gain = after @ log_share(between).T + before @ log_share(between.T).T
+    others = np.maximum(between[old] - after, 0), np.maximum(between.T[old] - before, 0)
+    gain[np.arange(len(old)), old] = (after * log_share(others[0])).sum(axis=1) + (before * log_share(others[1])).sum(axis=1)
+    return gain.argmax(axis=1)
+
+
+def _assigned(old_class: Broadcast, between: np.ndarray):
+    """``word, class, n`` of each word from rows in the order of words; ``n`` is how often it occurs."""
+    classes = len(between)
+
+    def of(rows: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+        group = np.zeros(len(rows), np.int64)
+        group[first[1:]] = 1
+        group, cell = np.cumsum(group), rows["cell"].to_numpy(np.int64)
+        words = rows["word"].iloc[first]
+        if "n" in rows:
+            n, old = rows["n"].to_numpy(float), old_class.value[words.to_numpy(np.int64)]
+        else:
+            n, old = None, old_class.value[[ending(w) for w in words]]
+            group, cell = np.tile(group, 2), np.concatenate([cell // classes, classes + cell % classes])
+        counts = np.bincount(group * (2 * classes) + cell, n, len(words) * 2 * classes).reshape(-1, 2 * classes).astype(float)
+        after, before = counts[:, :classes], counts[:, classes:]
+        return pd.DataFrame({"word": words.to_numpy(), "class": best_classes(after, before, old, between),
+                             "n": after.sum(axis=1).astype(np.int64)})
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            words = rows["word"].to_numpy()
+            first = np.concatenate([[0], np.flatnonzero(words[1:] != words[:-1]) + 1])
+            if len(first) > 1:  # the last word may go on in the next batch
+                yield of(rows.iloc[:first[-1]], first[:-1])
+            rest = rows.iloc[first[-1]:]
+        if rest is not None:
+            yield of(rest, np.array([0]))
+
+    return assign
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
@@ -149,49 +257,90 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
 class ClassModel:
     """Log10 probabilities between classes, and what the words of a class share."""
 
-    of_unit: np.ndarray
     transitions: np.ndarray
     log_sizes: np.ndarray
 
-    def score(self, units: np.ndarray) -> float:
+    def score(self, classes: np.ndarray) -> float:
         """Log10 probability of a text's classes, less the log size of each word's class."""
-        classes = self.of_unit[units]
         return float((self.transitions[np.roll(classes, 1), classes] - self.log_sizes[classes]).sum())
 
 
-def class_model(bigrams: np.ndarray, distinct: np.ndarray, classes: int = CLASSES) -> ClassModel:
-    """Cluster the units and smooth: each class keeps one count for words never seen in it.
+def class_model(between: np.ndarray, distinct: np.ndarray) -> ClassModel:
+    """Smooth the bigram counts of classes: each class keeps one count for words never seen in it.
 
-    ``distinct`` is the number of different words of each unit. Transitions are
+    ``distinct`` is the number of different words of each class. Transitions are
     drawn towards the overall frequency of the class that follows.
     """
-    of = exchange(bigrams, classes)
-    member = np.eye(classes)[of]
-    between = member.T @ bigrams @ member
-    sizes = between.sum(axis=0)
+    classes, sizes = len(between), between.sum(axis=0)
     overall = (sizes + 1) / (sizes.sum() + classes)
     following = (between + classes * overall) / (between.sum(axis=1, keepdims=True) + classes)
-    return ClassModel(of, np.log10(following), np.log10(sizes + np.bincount(of, distinct, classes) + 1))
+    return ClassModel(np.log10(following), np.log10(sizes + distinct + 1))
 
 
-def _score(lexicon: Broadcast, model: Broadcast):
-    """Everything about each document but the counts of its rare words."""
+def _classed(of_number: Broadcast, logs: Broadcast):
+    """Each document with the class of every word; rare words still have the class of their ending."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, classes = lexicon.value, model.value
-        logs = np.log10(known.counts + 1.0)
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
-                words = tokens(text)
-                found, units = known.look_up(words)
-                frequent = found[found >= 0]
-                rows.append((None if pd.isna(doc_id) else int(doc_id), held_out, len(words), len(frequent),
-                             float(logs[frequent].sum()), classes.score(units), [words[i] for i in np.flatnonzero(found < 0)]))
-            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "log_counts", "log_classes", "rare"]
+            for row, doc_id, held_out, data in zip(batch["row"], batch["doc_id"], batch["held_out"], batch["numbers"]):
+                numbers = unpacked(data)
+                frequent = numbers[numbers < len(logs.value)]
+                rows.append((row, None if pd.isna(doc_id) else int(doc_id), held_out, len(numbers), len(frequent),
+                             float(logs.value[frequent].sum()), of_number.value[numbers].astype("<u2").tobytes()))
+            yield pd.DataFrame(rows, columns=["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "classes"]
                                ).astype({"doc_id": "Int64"})
 
-    return score
+    return look_up
+
+
+def _rare_words(known: int):
+    """``row, at, word``: the place of each rare word."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, places, words = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            for row, data, rare in zip(batch["row"], batch["numbers"], batch["rare"]):
+                if rare:
+                    places.append(np.flatnonzero(unpacked(data) >= known))
+                    rows.append(np.full(len(places[-1]), row))
+                    words += rare.split(b" ")
+            yield pd.DataFrame({"row": np.concatenate(rows), "at": np.concatenate(places), "word": words})
+
+    return find
+
+
+def _with_rare(classes: pd.Series, found: pd.Series) -> pd.Series:
+    """Classes with those of the rare words put in; each of ``found`` is a place times 65,536 plus the class there."""
+    out = []
+    for data, rare in zip(classes, found):
+        if rare is not None:
+            of = np.frombuffer(data, "<u2").copy()
+            of[rare >> 16] = rare & 0xFFFF
+            data = of.tobytes()
+        out.append(data)
+    return pd.Series(out, dtype=object)
+
+
+def _class_bigrams(classes: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for data in batch["classes"]:
+                of = np.frombuffer(data, "<u2").astype(np.int64)
+                total += np.bincount(np.roll(of, 1) * classes + of, minlength=classes * classes)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": seen, "n": total[seen]})
+
+    return count
+
+
+def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
+    """Summed counts ``pair, n`` as a square matrix."""
+    counts = fetched(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
+    out = np.zeros(size * size)
+    out[counts["pair"].to_numpy(np.int64)] = counts["n"]
+    return out.reshape(size, size)
 
 
 def score_texts(docs: DataFrame, held_out: Column, lexicon: int = LEXICON, classes: int = CLASSES) -> DataFrame:
@@ -205,8 +354,7 @@ def score_texts(docs: DataFrame, held_out: Column, lexicon: int = LEXICON, class
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out"), "text")
-    train = docs.filter(~F.col("held_out")).select("text")
-    counts = stored(train.mapInPandas(_word_counts, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stored(docs.filter(~F.col("held_out")).select("text").mapInPandas(_word_counts, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")))
 
     # The lowest count at which no more than ``lexicon`` words are as frequent.
     by_count = fetched(counts.groupBy("n").agg(F.count("*").alias("words"))).sort_values("n", ascending=False)
@@ -215,27 +363,51 @@ def score_texts(docs: DataFrame, held_out: Column, lexicon: int = LEXICON, class
     least = int(fits.min()) if len(fits) else 1 << 62
     frequent = fetched(counts.filter(F.col("n") >= least)).sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in frequent["word"]]
-    units = np.array([i if i < OWN_UNITS else ending(w) for i, w in enumerate(words)], np.int64)
-    known = spark.sparkContext.broadcast(Lexicon({w: i for i, w in enumerate(words)}, frequent["n"].to_numpy(np.int64), units))
-    rare = counts.filter(F.col("n") < least)
-
-    size = OWN_UNITS + ENDINGS
-    pairs = fetched(train.mapInPandas(_unit_bigrams(known), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n")))
-    bigrams = np.zeros(size * size)
-    bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    different = np.bincount(units, minlength=size).astype(float)
-    number = F.crc32(F.expr(f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1), {ENDING_BYTES})")) % ENDINGS
-    for row in rare.groupBy(number.alias("ending")).count().collect():
-        different[OWN_UNITS + row["ending"]] += row["count"]
-    model = spark.sparkContext.broadcast(class_model(bigrams.reshape(size, size), different, classes))
-
-    parts = docs.mapInPandas(_score(known, model), _PARTS).withColumn("row", F.monotonically_increasing_id())
-    parts = stored(parts)
-    seen = (parts.select("row", F.explode("rare").alias("word")).join(rare, "word")
-            .groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs")))
-    log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0))
-    return parts.drop("rare").join(seen, "row", "left").select(
+    known, share = len(words), spark.sparkContext.broadcast
+    coded = docs.mapInPandas(_coded(share({w: i for i, w in enumerate(words)})), _CODED)
+    coded = stored(coded.withColumn("row", F.monotonically_increasing_id()))
+    train = coded.filter(~F.col("held_out"))
+
+    units = np.array([*(i if i < OWN_UNITS else ending(w) for i, w in enumerate(words)), *range(OWN_UNITS, OWN_UNITS + ENDINGS)], np.int64)
+    bigrams = _matrix(train.select("numbers").mapInPandas(_unit_bigrams(share(units)), "pair BIGINT, n BIGINT"), OWN_UNITS + ENDINGS)
+    of_unit = exchange(bigrams, classes)
+    member = np.eye(classes)[of_unit]
+    between = member.T @ bigrams @ member
+    of_number = of_unit[units]
+    first = share(of_number)
+
+    # All words without a unit of their own move to the class that fits their neighbours.
+    near = (train.select("numbers").mapInPandas(_neighbours(first, known, classes), "word BIGINT, cell INT, n BIGINT")
+            .groupBy("word", "cell").agg(F.sum("n").alias("n")))
+    moved = fetched(near.repartition("word").sortWithinPartitions("word")
+                    .mapInPandas(_assigned(first, between), "word BIGINT, class INT, n BIGINT"))
+    of_number[moved["word"].to_numpy(np.int64)] = moved["class"]
+    near = train.select("numbers", "rare").mapInPandas(_rare_neighbours(first, known, classes), "word BINARY, cell INT")
+    # A word outside the lexicon occurs in training only if it is rarer than all words in it.
+    rare = stored(near.repartition("word").sortWithinPartitions("word")
+                  .mapInPandas(_assigned(share(of_unit), between), "word BINARY, class INT, n BIGINT"))
+    different = np.bincount(of_number[:known], minlength=classes).astype(float)
+    for row in rare.groupBy("class").count().collect():
+        different[row["class"]] += row["count"]
+
+    seen = (coded.select("row", "numbers", "rare").mapInPandas(_rare_words(known), "row BIGINT, at BIGINT, word BINARY")
+            .join(rare, "word").groupBy("row")
+            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs"),
+                 F.collect_list(F.col("at") * 65536 + F.col("class")).alias("found")))
+    logs = np.log10(frequent["n"].to_numpy(float) + 1)
+    parts = coded.select("row", "doc_id", "held_out", "numbers").mapInPandas(_classed(share(of_number), share(logs)), _CLASSED)
+    with_rare = F.pandas_udf(_with_rare, "binary")
+    parts = stored(parts.join(seen, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (log_counts + F.col("log_classes")).alias("score"))
+        (F.col("log_counts") + F.coalesce("logs", F.lit(0.0))).alias("log_counts"), with_rare("classes", "found").alias("classes")))
+    pairs = parts.filter(~F.col("held_out")).select("classes").mapInPandas(_class_bigrams(classes), "pair BIGINT, n BIGINT")
+    model = share(class_model(_matrix(pairs, classes), different))
+
+    @F.pandas_udf("double")
+    def log_classes(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.value.score(np.frombuffer(data, "<u2")) for data in texts], dtype="float64")
+
+    return parts.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("log_counts") + log_classes("classes")).alias("score"))
