@@ -9,7 +9,9 @@ text: no longer or shorter stretch around it scores higher.
 
 Scores are comparable across lengths through extreme-value calibration. Segment
 scores of clean text fall off exponentially, so a text of ``n`` words holds
-about ``n * rate * exp(-decay * score)`` segments of a score by chance. The
+about ``n * rate * exp(-decay * score)`` segments of a score by chance. Several
+moderate segments count together: the chance of as many segments of their score
+follows a Poisson law, and the least likely number of best segments is taken. The
 chance values of toxic training documents give the other side of the odds, and
 both make the document's probability of being toxic.
 """
@@ -55,13 +57,35 @@ class ToxicityModel:
         """Probability that a clean text of so many words scores ``total`` or more."""
         return -math.expm1(-words * self.rate * math.exp(-self.decay * total)) if total > 0 else 1.0
 
-    def probability(self, words: int, total: float) -> float:
-        """Probability that the text is toxic, given its score.
+    def together(self, words: int, scores: list[float]) -> tuple[float, int]:
+        """The chance of the best segments of a clean text together, and how many of them make it lowest.
+
+        The chance for ``r`` segments counts ``2 ** r`` times, for the choice among all ``r``.
+        """
+        lowest, count = 1.0, 0
+        for r, score in enumerate(sorted(scores, reverse=True), 1):
+            expected = words * self.rate * math.exp(-self.decay * score)
+            if (r > 1 and score <= FLOOR) or score <= 0:
+                break
+            if 0 < expected < r:
+                term = total = 1.0
+                k = r
+                while term > 1e-9 * total:
+                    k += 1
+                    term *= expected / k
+                    total += term
+                log_chance = r * math.log(2 * expected) - expected - math.lgamma(r + 1) + math.log(total)
+                if log_chance < math.log(lowest):
+                    lowest, count = max(math.exp(log_chance), 1e-300), r
+        return lowest, count
+
+    def probability(self, chance: float) -> float:
+        """Probability that the text is toxic, given the chance of its segments.
 
         Chance values of clean texts are spread evenly, those of toxic texts
         as ``spread * p ** (spread - 1)``.
         """
-        toxic = self.prior * self.spread * max(self.chance(words, total), 1e-300) ** (self.spread - 1)
+        toxic = self.prior * self.spread * max(chance, 1e-300) ** (self.spread - 1)
         return toxic / (toxic + 1 - self.prior)
 
 
@@ -126,7 +150,7 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _segment_sums(weights: dict[bytes, float]):
-    """Per document: label, number of words, number of segments above the floor, their total excess, and the highest score."""
+    """Per document: label, number of words, number of segments above the floor, their total excess, and all scores."""
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,8 +159,8 @@ def _segment_sums(weights: dict[bytes, float]):
                 words = stems(text)
                 found = [s for *_, s in segments(word_scores(words, weights))]
                 above = [s - FLOOR for s in found if s > FLOOR]
-                rows.append((int(label), len(words), len(above), float(sum(above)), max(found, default=0.0)))
-            yield pd.DataFrame(rows, columns=["label", "words", "found", "total", "best"])
+                rows.append((int(label), len(words), len(above), float(sum(above)), found))
+            yield pd.DataFrame(rows, columns=["label", "words", "found", "total", "scores"])
 
     return sums
 
@@ -158,25 +182,28 @@ def fit(docs: DataFrame, labels: DataFrame, where: Column | None = None, rows: i
     if not toxic or not clean:
         return ToxicityModel({}, prior=prior)
     weights = stem_weights(counts[1], counts[0])
-    sums = sample.mapInPandas(_segment_sums(weights), "label INT, words BIGINT, found BIGINT, total DOUBLE, best DOUBLE")
+    sums = sample.mapInPandas(_segment_sums(weights), "label INT, words BIGINT, found BIGINT, total DOUBLE, scores ARRAY<DOUBLE>")
     sums = sums.persist()
     base = sums.filter("label = 0").agg(F.sum("words"), F.sum("found"), F.sum("total")).first()
     words, found, total = (v or 0 for v in base)
     decay = (found + 1) / (total + 1)
     model = ToxicityModel(weights, (found + 1) / (words + 1) * math.exp(decay * FLOOR), decay, prior=prior)
     # Mean log chance value of toxic documents: the maximum-likelihood spread.
-    chance = F.least(F.lit(1.0), F.col("words") * model.rate * F.exp(-model.decay * F.col("best")))
-    mean = sums.filter("label > 0").agg(F.avg(-F.log(F.greatest(chance, F.lit(1e-300))))).first()[0]
+    def surprise(words: pd.Series, scores: pd.Series) -> pd.Series:
+        return pd.Series([-math.log(model.together(n, list(s))[0]) for n, s in zip(words, scores)], dtype="float64")
+
+    mean = sums.filter("label > 0").select(pandas_udf(surprise, "double")("words", "scores").alias("s")).agg(F.avg("s")).first()[0]
     sums.unpersist()
     return ToxicityModel(weights, model.rate, model.decay, min(0.9, 1 / max(mean or 1.0, 1e-9)), prior)
 
 
 def judged(model: ToxicityModel, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-    """Probability of being toxic, and the segments that chance alone would rarely give."""
+    """Probability of being toxic, and the segments that chance would rarely give, alone or together."""
     words = stems(text)
     found = segments(word_scores(words, model.weights))
-    score = model.probability(len(words), max((s for *_, s in found), default=0.0))
-    return score, [s for s in found if model.chance(len(words), s[2]) < 0.01]
+    chance, count = model.together(len(words), [s for *_, s in found])
+    least = sorted((s for *_, s in found), reverse=True)[count - 1] if count and chance < 0.01 else math.inf
+    return model.probability(chance), [s for s in found if s[2] >= least or model.chance(len(words), s[2]) < 0.01]
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
