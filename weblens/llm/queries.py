@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import (class_lm, decontamination, html_text, language_id, near_duplicates, packing, quality_lm, token_counts,
-                         toxicity, vector_search)
+from weblens.llm import (class_lm, decontamination, fill_in_middle, html_text, importance, language_id, near_duplicates, packing,
+                         personal_data, quality_lm, token_counts, toxicity, vector_search)
 from weblens.llm.common import corpus_table, in_fold, tokenizer_file
 
 
@@ -86,3 +86,23 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = stored_vectors.select("vec_id", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")).alias("vector"))
     best = vector_search.top_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
     return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", F.col("score").cast("bigint").alias("score"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark items."""
+    return importance.importance_resampled(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of the fill-in-middle form of every document and of the text restored from it."""
+    docs = fill_in_middle.fill_in_middle(corpus_table(spark, root, "documents"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(original.cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document, with a checksum of those of the usual forms."""
+    found = personal_data.personal_data(corpus_table(spark, root, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
