@@ -125,3 +125,50 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [("a.tsv", i + 1, f"u{i}") for i in range(2000)] + [("b.tsv", i + 1, f"u{i}") for i in range(3)]
+
+
+#: Made-up texts that writers and readers must not change.
+HARD_TEXTS = ["/a\rb/", "/\r", "/c\\d", '/q\\"r"', "/t\tu", "/é   x", "\\", "/\x0b\x0c\x85/"]
+
+
+def test_text_without_a_line_feed_comes_back_unchanged(spark, tmp_path):
+    rows = spark.createDataFrame([(f"h{i}", t, i) for i, t in enumerate(HARD_TEXTS)], "host STRING, path STRING, count BIGINT")
+    textio.write_pair_table(rows, str(tmp_path / "pairs"))
+    assert {tuple(r) for r in textio.read_pair_table(spark, str(tmp_path / "pairs")).collect()} == {
+        (f"h{i}", t) for i, t in enumerate(HARD_TEXTS)}
+    textio.write_counts_text(rows, str(tmp_path / "counts"), "path")
+    assert {tuple(r) for r in textio.read_counts_text(spark, str(tmp_path / "counts"), "path").collect()} == {
+        (t, i) for i, t in enumerate(HARD_TEXTS)}
+    in_order = [r.line for r in textio.read_lines_in_order(spark, str(tmp_path / "counts")).orderBy("pos").collect()]
+    assert in_order == [f"{t}\t{HARD_TEXTS.index(t)}" for t in sorted(HARD_TEXTS, key=str.encode)]
+
+
+def test_log_readers_split_at_line_feeds_only(spark, tmp_path):
+    _write(str(tmp_path / "logs"), "a.tsv", [f"u\r{i}\t\t{t}" for i, t in enumerate(HARD_TEXTS)])
+    for read in (read_log_text, read_log_tsv):
+        rows = sorted(read(spark, str(tmp_path / "logs")).collect(), key=lambda r: r.line_no)
+        assert [r.line_no for r in rows] == list(range(1, len(HARD_TEXTS) + 1))
+        assert [r.uid for r in rows] == [f"u\r{i}" for i in range(len(HARD_TEXTS))]
+        wanted = [t.split("\t")[0] for t in HARD_TEXTS] if read is read_log_tsv else HARD_TEXTS
+        assert [r.url for r in rows] == wanted
+
+
+def test_ranked_tsv_changes_only_quotes_and_outer_space(spark, tmp_path):
+    rows = spark.createDataFrame([(t, 1) for t in HARD_TEXTS], "path STRING, count BIGINT").coalesce(1)
+    textio.write_ranked_tsv(rows, str(tmp_path / "ranked"))
+    lines = _part_bytes(str(tmp_path / "ranked")).decode().split("\n")
+    assert lines == ["/a\rb/\t1", "/\t1", "/c\\d\t1", '"/q\\\\"r\\""\t1', '"/t\tu"\t1', "/é   x\t1", "\\\t1", "/\x0b\x0c\x85/\t1", ""]
+
+
+def test_daily_logs_keep_every_line_in_order(spark, tmp_path):
+    texts = ["", " ", "a\tb", '"q"', "x\r", "\r"]
+    rows = [(day, f"collect/{day}/{hour:02d}/n.tsv", n, texts[(n + hour) % 6]) for day in ("2026-02-01", "2026-02-02", "2026-02-03")
+            for hour in range(4) for n in range(1, 30)]
+    lines = spark.createDataFrame(rows, "day STRING, file STRING, line_no BIGINT, line STRING").repartition(5)
+    out = str(tmp_path / "logs")
+    textio.write_daily_logs(lines, out)
+    got = sorted(textio.read_daily_logs(spark, out).collect())
+    assert [(str(r.day), r.pos, r.line) for r in got] == [
+        (day, i + 1, r[3]) for day in ("2026-02-01", "2026-02-02", "2026-02-03") for i, r in enumerate(r for r in rows if r[0] == day)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        textio.write_daily_logs(lines, out)

@@ -69,3 +69,12 @@ def test_quarantine_holds_every_row_once(spark, small_dir, tmp_path):
     reasons = {r.url: r.reason for r in q.collect()}
     assert reasons[None] == "null_url" and reasons["http://[::1/x"] == "unbalanced_bracket"
     assert "http://a.example/[x" not in reasons
+
+
+def test_jobs_keep_carriage_returns_and_backslashes(spark, tmp_path):
+    urls = ["http://a.example/x\ry?p\rq=1", "http://b.example/x\ry?p\rq=2", "http://a.example/c\\d?\\=1", "http://a.example/\r"]
+    lines = spark.createDataFrame([("f", i, f"u\t1\t{url}") for i, url in enumerate(urls)], "file STRING, line_no BIGINT, line STRING")
+    paths = jobs.run_path_host_counts_job(spark, lines, str(tmp_path / "paths")).rows
+    assert {tuple(r) for r in paths.collect()} == {("/x\ry/", 2), ("/c\\d/", 1), ("/\r/", 1)}
+    params = jobs.run_param_page_counts_job(spark, lines, str(tmp_path / "params")).rows
+    assert {tuple(r) for r in params.collect()} == {("p\rq", 2), ("\\", 1)}

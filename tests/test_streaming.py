@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import time
 
+import duckdb
 
 from weblens.operators import counts as C
+from weblens.plans import streams
 from weblens.streaming import counts as S
+from weblens.streaming import scans
 from weblens.streaming.hourly import line_stream, read_hourly_path_hosts, start_hourly_path_hosts
 from tests.conftest import log_frame
+from tests.sqlcheck import rows_of_df, rows_of_sql
 from tests.test_pipelines import GOLDEN_LOG, PARAM_COUNTS, PATH_COUNTS, RANKED
 
 ODD_ROWS = [("x", "1", None), ("y", "2", "http://[::1/x"), (None, None, "http://a.example/news?id=1&ref=x")]
@@ -120,3 +124,29 @@ def test_hourly_stream_resumes_after_a_stop(spark, tmp_path):
         spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
     got = sorted((r.hour.strftime("%H:%M"), r.path, r.hosts) for r in read_hourly_path_hosts(spark, out).collect())
     assert got == [("10:00", "/x", 1), ("11:00", "/x", 2)]
+
+
+def test_a_scanner_is_reported_once(spark, tmp_path):
+    folder, ck, out = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    os.makedirs(folder)
+    # Made-up scans: s reaches the tenth host in the third arrival, t stays at nine, r needs one arrival alone.
+    scan = [("s", "1", f"http://h{i}.example/admin/") for i in range(14)]
+    arrivals = [scan[:4] * 3, scan[2:9] + [("t", "1", url) for _, _, url in scan[:9]], [*scan[9:], ("r", "1", "http://x.example/"), *(("r", "1", url) for _, _, url in scan)],
+                scan + [("t", "1", "http://H3.example/admin"), ("t", "1", "/admin"), ("t", "1", None), *(("-", "1", url) for _, _, url in scan)]]
+    given = []
+    for i, rows in enumerate(arrivals):
+        _land(spark, folder, rows, i)
+        scans.start_scan_alerts(S.visit_stream(spark, folder, "part-*"), ck, out).awaitTermination()
+        given.append(sorted(tuple(r) for r in scans.read_scan_alerts(spark, out).collect()))
+    assert given == [[], [], [("r", "/admin"), ("s", "/admin")], [("r", "/admin"), ("s", "/admin")]]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path, monkeypatch):
+    log_frame(spark, GOLDEN_LOG + ODD_ROWS).repartition(3).write.parquet(str(tmp_path / "visit_log.parquet"))
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW visit_log AS SELECT * FROM read_parquet('{tmp_path}/visit_log.parquet/*.parquet')")
+    for name in ("path_host_counts", "param_page_counts", "ranked_path_host_counts", "log_counters", "visit_dedup", "scan_alerts"):
+        _, expected = rows_of_sql(con, getattr(streams, f"STREAMING_{name.upper()}_SQL"))
+        _, actual = rows_of_df(getattr(streams, f"streaming_{name}")(spark, str(tmp_path)))
+        assert sorted(map(repr, actual)) == sorted(map(repr, expected)), name

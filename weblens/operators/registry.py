@@ -11,7 +11,7 @@ each host's rows to several places, so that a hub host does not fill one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
@@ -127,3 +127,34 @@ def hourly_bot_share(log: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("bots"))
     return agg.select(F.timestamp_seconds("h").alias("hour"), "visits", "labeled", "bots",
                       F.when(F.col("labeled") > 0, F.col("bots") / F.col("labeled")).alias("bot_share"))
+
+
+def registrations_by_day(host_days: DataFrame, registry: DataFrame) -> DataFrame:
+    """``host, day, known``: for each of ``host_days``, the registrations that may be in force on that day.
+
+    These are the last one before the day and those of the day, in order of time.
+    So a visit never meets more registrations than its host got on one day.
+    """
+    entry = F.struct("registered", "host_id", "category")
+    given = registry.select(normalized_host("host").alias("host"), T.utc_day(F.unix_seconds("registered")).alias("day"), entry.alias("entry"))
+    days = host_days.select("host", "day", F.lit(None).cast(given.schema["entry"].dataType).alias("entry")).union(given)
+    # One row for each host and day; the window over a host is bounded by the time span and its registrations.
+    days = days.groupBy("host", "day").agg(F.array_sort(F.collect_list("entry")).alias("today"), F.max("entry").alias("last"))
+    before = F.max("last").over(Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    known = F.concat(F.array_compact(F.array(before)), "today")
+    return days.select("host", "day", known.alias("known")).filter(F.size("known") > 0)
+
+
+def daily_category_visits(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Visits and visitors per UTC day and site category, by the registration in force at the time of each visit."""
+    rows = hosted_visits(log).select("host", "uid", T.event_epoch("ts").alias("e")).filter("e IS NOT NULL")
+    rows = rows.groupBy("host", "uid", "e").agg(F.count("*").alias("n"))
+    rows = rows.select(F.struct("host", T.utc_day("e").alias("day")).alias("host_day"), "uid", "e", "n").checkpoint()
+    known = registrations_by_day(rows.select("host_day.*").distinct(), registry)
+    known = known.select(F.struct("host", "day").alias("host_day"), "known")
+    at = F.timestamp_seconds("e")
+    in_force = F.get(F.reverse(F.filter("known", lambda r: r["registered"] <= at)), F.lit(0))
+    counted = spread_join(rows, known, "host_day", "uid").select("host_day.day", in_force.alias("r"), "uid", "n").filter("r IS NOT NULL")
+    counted = counted.groupBy("day", F.col("r.category").alias("category"), "uid").agg(F.sum("n").alias("n"))
+    return counted.groupBy("day", "category").agg(
+        F.sum("n").alias("visits"), F.count(F.when(T.is_visitor("uid"), F.col("uid"))).alias("visitors"))

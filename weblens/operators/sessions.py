@@ -46,8 +46,7 @@ def _bucket_paths(rows: DataFrame) -> DataFrame:
 
 
 def _bucket_sessions(triples: DataFrame) -> DataFrame:
-    """Per (uid, bucket): first/last time, visits, landing candidate and the
-    session number of the bucket within its visitor."""
+    """Per (uid, bucket): first/last time, visits, landing candidate and session number."""
     buckets = triples.groupBy("uid", "b").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -56,6 +55,11 @@ def _bucket_sessions(triples: DataFrame) -> DataFrame:
         # path first, then the smallest path.
         F.min(F.struct(F.col("first").alias("e"), F.col("path").isNull().alias("no_path"), "path")).alias("lead"),
     )
+    return _numbered(buckets)
+
+
+def _numbered(buckets: DataFrame) -> DataFrame:
+    """Add the session number of each (uid, bucket) within its visitor as ``sid``; ``new`` is 1 where a session starts."""
     w = Window.partitionBy("uid").orderBy("b")
     prev_last = F.lag("last").over(w)
     starts = buckets.withColumn(
@@ -96,3 +100,28 @@ def session_duration_histogram(log: DataFrame) -> DataFrame:
     minutes = F.floor((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60).cast("bigint")
     return sessions.groupBy(minutes.alias("minutes")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("visits").cast("bigint").alias("visits"))
+
+
+def host_transition_counts(log: DataFrame) -> DataFrame:
+    """``from_host, to_host, moves, visitors``: how often visitors go from one std host to another within a session.
+
+    Moves within a half-hour bucket come from the bucket's own rows. For moves from
+    one bucket to a later one, only the first and last host of each bucket meet, so
+    no task orders all rows of a visitor.
+    """
+    timed = log.select("uid", "url", T.event_epoch("ts").alias("e")).filter(T.is_visitor("uid") & F.col("e").isNotNull())
+    host = F.when(~U.std_unreadable("url") & (F.col("host") != ""), F.col("host"))
+    steps = with_std_parts(timed).select("uid", "e", F.floor(F.col("e") / GAP_SECONDS).alias("b"), host.alias("host")).distinct().checkpoint()
+
+    hosted = steps.filter("host IS NOT NULL")
+    before = F.lag("host").over(Window.partitionBy("uid", "b").orderBy("e", "host"))
+    inside = hosted.select("uid", before.alias("from_host"), F.col("host").alias("to_host"))
+
+    place = F.when(F.col("host").isNotNull(), F.struct("e", "host"))
+    buckets = _numbered(steps.groupBy("uid", "b").agg(
+        F.min("e").alias("first"), F.max("e").alias("last"), F.min(place).alias("entry"), F.max(place).alias("leave")))
+    earlier = Window.partitionBy("uid", "sid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    between = buckets.select("uid", F.last("leave.host", ignorenulls=True).over(earlier).alias("from_host"), F.col("entry.host").alias("to_host"))
+
+    moves = inside.union(between).filter("from_host <> to_host").groupBy("from_host", "to_host", "uid").agg(F.count("*").alias("n"))
+    return moves.groupBy("from_host", "to_host").agg(F.sum("n").alias("moves"), F.count("*").alias("visitors"))

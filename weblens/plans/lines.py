@@ -14,7 +14,7 @@ from weblens.operators import lines as L
 from weblens.plans.visits import WITH_PARSED as _P
 from weblens.session import scratch_path
 from weblens.sources import textio
-from weblens.sources.logfiles import cut_log_lines, parse_tsv_lines
+from weblens.sources.logfiles import cut_log_lines, parse_tsv_lines, read_lines
 from weblens.sources.tables import log_lines, visit_log
 
 _TAB = "chr(9)"
@@ -89,6 +89,12 @@ FROM (SELECT slashed AS path, count(*) AS count
       FROM (SELECT DISTINCT raw_host, slashed FROM p WHERE url IS NOT NULL) d GROUP BY 1) c
 """
 
+# Every line with its place in the log of its file's day.
+DAILY_TEXT_LOGS_SQL = """
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY file, line_no) AS pos, line
+FROM (SELECT CAST(substr(file, 9, 10) AS DATE) AS day, file, line_no, line FROM log_lines) l
+"""
+
 
 def read_log_text(spark: SparkSession, root: str) -> DataFrame:
     """Every collected line cut at its first two TABs."""
@@ -114,7 +120,7 @@ def write_pair_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw pair table as text and return its lines as read back."""
     out = scratch_path(spark, "pair-table")
     textio.write_pair_table(C.distinct_host_paths(visit_log(spark, root)), out, "host", "path")
-    return spark.read.text(f"{out}/part*").select(F.col("value").alias("line"))
+    return read_lines(spark, f"{out}/part*").select(F.col("value").alias("line"))
 
 
 def read_pair_table(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +142,11 @@ def write_ranked_tsv(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "ranked-tsv")
     textio.write_ranked_tsv(C.ranked_path_host_counts(visit_log(spark, root)), out)
     return textio.read_lines_in_order(spark, out)
+
+
+def daily_text_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the collected files into one text log for each day; return the lines read back from the logs."""
+    out = scratch_path(spark, "daily-logs")
+    day = F.regexp_extract("file", "^collect/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).cast("date")
+    textio.write_daily_logs(log_lines(spark, root).withColumn("day", day), out)
+    return textio.read_daily_logs(spark, out)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import registry as R
 from weblens.plans.visits import WITH_PARSED as _P
+from weblens.session import checkpoint_root
 from weblens.sources.tables import host_registry, uid_labels, visit_log
 
 _REG = r"""
@@ -123,3 +124,21 @@ def bot_visit_share_by_host(spark: SparkSession, root: str) -> DataFrame:
 def hourly_bot_share(spark: SparkSession, root: str) -> DataFrame:
     """Bot share of labelled visits per UTC hour."""
     return R.hourly_bot_share(visit_log(spark, root), uid_labels(spark, root))
+
+
+# Visits per day and category of the latest registration at or before each visit.
+DAILY_CATEGORY_VISITS_SQL = _P + _REG + """
+, given AS (SELECT nhost, registered, arg_max(coalesce(category, chr(0)), host_id) AS category FROM reg_n GROUP BY 1, 2)
+, v AS (SELECT uid, std_host, visitor, make_timestamp(ev * 1000000) AS t FROM p
+        WHERE NOT std_bad AND ev IS NOT NULL AND std_host IS NOT NULL)
+SELECT CAST(v.t AS DATE) AS day, nullif(given.category, chr(0)) AS category, count(*) AS visits,
+       count(DISTINCT CASE WHEN v.visitor THEN v.uid END) AS visitors
+FROM v ASOF JOIN given ON v.std_host = given.nhost AND v.t >= given.registered
+GROUP BY 1, 2
+"""
+
+
+def daily_category_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits and visitors per site category, by the registration in force at the time."""
+    checkpoint_root(spark)
+    return R.daily_category_visits(visit_log(spark, root), host_registry(spark, root))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import counts as C
+from weblens.operators import routes
 from weblens.operators import sessions as S
 from weblens.operators import traffic as X
 from weblens.plans.visits import WITH_PARSED as _P
@@ -356,3 +357,28 @@ FROM d JOIN f USING (uid) GROUP BY 1, 2
 def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of each day's new visitors come back how many days later."""
     return X.visitor_retention(visit_log(spark, root))
+
+
+# Moves between neighbouring hosts of a session.
+HOST_TRANSITION_COUNTS_SQL = _P + _SESSIONS.replace("stripped END AS path", "std_host END AS host") + """
+, d AS (SELECT DISTINCT uid, sid, ev, host FROM s WHERE host <> '')
+, m AS (SELECT uid, lag(host) OVER (PARTITION BY uid, sid ORDER BY ev, host) AS from_host, host AS to_host FROM d)
+SELECT from_host, to_host, count(*) AS moves, count(DISTINCT uid) AS visitors FROM m WHERE from_host <> to_host GROUP BY 1, 2
+"""
+
+
+def host_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors move from one std host to another within a session."""
+    checkpoint_root(spark)
+    return S.host_transition_counts(visit_log(spark, root))
+
+
+def host_route_templates(spark: SparkSession, root: str) -> DataFrame:
+    """The URL routes of each std host, with a wildcard for parts that take many values."""
+    checkpoint_root(spark)
+    return routes.host_route_templates(visit_log(spark, root))
+
+
+def page_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that the log holds under several spellings."""
+    return routes.page_spelling_variants(visit_log(spark, root))

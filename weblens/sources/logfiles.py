@@ -47,23 +47,37 @@ def parse_tsv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.select(*keep, "_r.uid", "_r.ts", "_r.url")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
-    """Lines of text files with their file and 1-based line number.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``value``. Only a line feed ends a line; a carriage return is text."""
+    return spark.read.text(path, lineSep="\n")
 
-    ``path`` may name a file, a folder or a glob; a final line end does not
-    start a new line. Files of any size are read in splits. Lines are counted
-    within each split, and a table with one row for each split says how many
-    lines of the file lie before it. With ``relative_to`` (a folder) file names
-    are given relative to it.
+
+def number_lines(spark: SparkSession, path: str, group: Column, name: str, number: str) -> DataFrame:
+    """Lines of text files with their group as ``name`` and their 1-based ``number`` in it.
+
+    ``group`` is made from the file's path (``file``). The lines of a group are
+    numbered through all of its files in name order. Files of any size are read
+    in splits. Lines are counted within each split, and a table with one row for
+    each split says how many lines of the group lie before it.
     """
-    lines = spark.read.text(path).select(
+    lines = read_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
-    splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.select("file", "block", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
-    numbered = lines.join(splits, ["file", "block"]).select(
-        "file", (F.col("row") + F.col("shift") + 1).cast("bigint").alias("line_no"), "line")
+    splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).withColumn(name, group)
+    earlier = F.sum("n").over(Window.partitionBy(name).orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file", "block", F.col(name).alias("_group"), (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file", "block"]).select(
+        F.col("_group").alias(name), (F.col("row") + F.col("shift") + 1).cast("bigint").alias(number), "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+    """Lines of text files with their ``file`` and 1-based ``line_no``.
+
+    ``path`` may name a file, a folder or a glob; a final line end does not
+    start a new line. With ``relative_to`` (a folder) file names are given
+    relative to it.
+    """
+    numbered = number_lines(spark, path, F.col("file"), "file", "line_no")
     if relative_to:
         numbered = numbered.withColumn("file", F.substring_index("file", relative_to.rstrip("/") + "/", -1))
     return numbered

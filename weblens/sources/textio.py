@@ -2,16 +2,17 @@
 
 Writers fail if the target folder exists (Spark's ``errorifexists`` mode)
 and write no header. Sorted outputs are range-partitioned before writing,
-so the part files taken in name order hold the rows in order.
+so the part files taken in name order hold the rows in order. Only a line feed
+ends a line, so any text without one comes back as it was written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.functions.ranking import with_position
-from weblens.sources.logfiles import read_numbered_lines
+from weblens.sources.logfiles import number_lines, read_lines, read_numbered_lines
 
 
 def write_pair_table(pairs: DataFrame, path: str, first: str = "host", second: str = "path") -> None:
@@ -23,7 +24,7 @@ def write_pair_table(pairs: DataFrame, path: str, first: str = "host", second: s
 def read_pair_table(spark: SparkSession, path: str, names: tuple[str, str] = ("host", "path")) -> DataFrame:
     """Read the part files of a pair table; split each line at its first TAB
     (further TABs stay in the second field, which is NULL without a TAB)."""
-    lines = spark.read.text(f"{path.rstrip('/')}/part*")
+    lines = read_lines(spark, f"{path.rstrip('/')}/part*")
     at = F.instr("value", "\t")
     return lines.select(
         F.substring_index("value", "\t", 1).alias(names[0]),
@@ -40,7 +41,7 @@ def write_counts_text(counts: DataFrame, path: str, key: str, count: str = "coun
 
 def read_counts_text(spark: SparkSession, path: str, key: str, count: str = "count") -> DataFrame:
     """Read ``key<TAB>count`` lines back; the count follows the last TAB."""
-    lines = spark.read.text(f"{path.rstrip('/')}/part*")
+    lines = read_lines(spark, f"{path.rstrip('/')}/part*")
     n = F.substring_index("value", "\t", -1)
     return lines.select(
         F.col("value").substr(F.lit(1), F.length("value") - F.length(n) - 1).alias(key),
@@ -48,15 +49,22 @@ def read_counts_text(spark: SparkSession, path: str, key: str, count: str = "cou
 
 
 def write_ranked_tsv(ranked: DataFrame, path: str, cols: tuple[str, ...] = ("path", "count")) -> None:
-    """Store rows in their current order as TSV with CSV quoting and no
-    header: surrounding white space is trimmed, ``''`` is written as ``""``
-    and a field holding a quote or TAB is quoted with ``\\"`` escapes.
+    """Store rows in their current order as tab-separated lines without a header.
 
-    Text is trimmed before it is written: the writer decides on quotes first and
-    would quote a field for a TAB that it then removes."""
+    Surrounding white space is trimmed, and ``''`` is written as ``""``. A field
+    that holds a double quote or a TAB is put in double quotes, with a backslash
+    before each inner one. Other text, backslashes included, is written as it is,
+    and NULL as nothing."""
     text = {f.name for f in ranked.schema.fields if f.dataType.simpleString() == "string"}
-    trimmed = [F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "").alias(c) if c in text else F.col(c) for c in cols]
-    ranked.select(*trimmed).write.mode("errorifexists").csv(path, sep="\t")
+    fields = [_tsv_field(c) if c in text else F.col(c).cast("string") for c in cols]
+    line = F.concat_ws("\t", *(F.coalesce(field, F.lit("")) for field in fields))
+    ranked.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
+def _tsv_field(name: str) -> Column:
+    trimmed = F.regexp_replace(name, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    quoted = F.concat(F.lit('"'), F.replace(trimmed, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return F.when((trimmed == "") | trimmed.contains('"') | trimmed.contains("\t"), quoted).otherwise(trimmed)
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
@@ -64,3 +72,21 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     ``pos`` (1-based) and ``line``."""
     lines = read_numbered_lines(spark, f"{path.rstrip('/')}/part*")
     return with_position(lines, [F.col("file").asc(), F.col("line_no").asc()]).select("pos", "line")
+
+
+def write_daily_logs(lines: DataFrame, path: str) -> None:
+    """Store log lines as one text log for each day, in a folder ``day=yyyy-mm-dd`` each.
+
+    ``lines`` has ``day``, ``file``, ``line_no`` and ``line``. A log holds the
+    lines by file name, then line number, through its part files in name order.
+    A day of any size is written by many tasks, since the sorted lines are cut by
+    their number and not by day. Fails if ``path`` exists.
+    """
+    (lines.select("day", "file", "line_no", "line").orderBy("day", "file", "line_no").select("day", "line")
+     .write.mode("errorifexists").partitionBy("day").text(path))
+
+
+def read_daily_logs(spark: SparkSession, path: str) -> DataFrame:
+    """``day, pos, line`` of the logs stored by day; ``pos`` is the 1-based place in the day's log."""
+    day = F.regexp_extract("file", "/day=([0-9-]+)/[^/]+$", 1).cast("date")
+    return number_lines(spark, f"{path.rstrip('/')}/day=*/part*", day, "day", "pos")
