@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.session import checkpoint_root
+from weblens.session import checkpoint_root, scratch_path
 from weblens.sources.tables import table_path
 
 
@@ -46,6 +46,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class WorkTables:
+    """Intermediate tables as Parquet folders in the shared scratch space, removed together once they are no longer needed."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.count = spark, scratch_path(spark, name), 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` written to a folder of its own and read back from there."""
+        path = f"{self.path}/{self.count}"
+        self.count += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ascii_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case, as UTF-8 bytes.
 

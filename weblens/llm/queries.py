@@ -6,6 +6,8 @@ row for each document, page, piece or match, for all of the table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from weblens.llm import (class_lm, decontamination, fill_in_middle, html_text, i
                          personal_data, quality_lm, token_counts, toxicity, vector_search)
 from weblens.llm.common import corpus_table, in_fold, tokenizer_file
 
+logger = logging.getLogger(__name__)
+
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 4,096."""
@@ -65,9 +69,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity of every document under a model of trusted text, and whether it is accepted."""
-    docs = corpus_table(spark, root, "documents")
-    return quality_lm.judged(docs, quality_lm.fit(docs, corpus_table(spark, root, "labels")))
+    """Perplexity of every document under a model of trusted text, and whether it is accepted.
+
+    Labelled documents whose id is a multiple of five take no part in learning. The
+    shares of them that are accepted are logged.
+    """
+    docs, labels = corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels")
+    found = quality_lm.judged(docs, labels.filter("doc_id % 5 <> 0"))
+    for row in quality_lm.accepted_shares(found, labels.filter("doc_id % 5 = 0")).collect():
+        logger.info("held-out documents of quality %s: %s, accepted: %.3f", *row)
+    return found
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
