@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that read like trusted text in their language."""
-    return quality_lm.without_poor(docs, quality_lm.fit(docs, corpus_table(spark, tables, "labels")))
+    return quality_lm.without_poor(docs, corpus_table(spark, tables, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
