@@ -150,3 +150,11 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path, monkeypatch):
         _, expected = rows_of_sql(con, getattr(streams, f"STREAMING_{name.upper()}_SQL"))
         _, actual = rows_of_df(getattr(streams, f"streaming_{name}")(spark, str(tmp_path)))
         assert sorted(map(repr, actual)) == sorted(map(repr, expected)), name
+
+
+def test_scans_are_counted_exactly(spark):
+    # Made-up visits: visitor n requests one path on n distinct hosts, most of them often.
+    rows = [(f"v{n}", "1", f"http://h{i}.example/p") for n in range(1, 200) for i in range(n) for _ in range(1 + i % 2)]
+    log = log_frame(spark, rows).repartition(7)
+    for hosts in (2, 10, 16, 17, 33):
+        assert {r.uid for r in scans.scanned_paths(log, hosts).collect()} == {f"v{n}" for n in range(hosts, 200)}

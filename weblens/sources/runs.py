@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the path's own file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -22,7 +22,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stored_table(spark: SparkSession, state: str, name: str, schema: str) -> DataFrame:
     """All runs of a table, with their number as ``run``; filter by it to read only some."""
     path = f"{state}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, run BIGINT")
     return spark.read.schema(f"{schema}, run BIGINT").parquet(path)
 
