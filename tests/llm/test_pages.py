@@ -57,6 +57,29 @@ def test_names_are_weighed_against_the_text():
         assert main_text(page(f"<div>{ARTICLE}</div><div id={name}><h2>Comments</h2>{comments}</div>")) == EXPECTED
 
 
+def test_pages_that_leave_out_tags():
+    assert main_text(page(f"<article>{ARTICLE}</article>").replace("</head>", "")) == EXPECTED
+    assert main_text(page(f"<article>{ARTICLE}</article>").replace("</head><body>", "")) == EXPECTED
+    assert main_text(f"<title>t</title><article>{ARTICLE}</article>") == EXPECTED
+    assert main_text(f"<head><noscript><img src=x></noscript><title>t</title><article>{ARTICLE}</article>") == EXPECTED
+
+
+def test_forms_around_a_page_stay_and_others_go():
+    contact = "<form><label>Your name</label><input><p>We never share it.</p><button>Send</button></form>"
+    for text in (f"<article>{ARTICLE}</article>", f"<div>{ARTICLE}</div>", f"<div><div>{ARTICLE}</div></div>"):
+        wrapped = f"<form id=page method=post><nav><a href=/>Home</a></nav>{text}<footer>us</footer></form>"
+        assert main_text(page(wrapped)) == EXPECTED
+        assert main_text(page(text + contact)) == EXPECTED
+    assert main_text(page("<form><label>User</label><input><label>Password</label><input><button>Go</button></form>")) == ""
+
+
+def test_header_of_an_article_holds_its_title():
+    title, rest = ARTICLE.split("</h1>")
+    for around in ("article", "main"):
+        text = f"<header>Site name</header><{around}><header>{title}</h1></header>{rest}</{around}><footer>us</footer>"
+        assert main_text(page(text)) == EXPECTED
+
+
 def test_truncated_and_odd_pages(spark):
     pages = [None, "", "   ", "plain text", page(""), page(f"<article>{ARTICLE}")[:-19], "<p>x" * 500,
              "<div>" * 3000 + LONG]

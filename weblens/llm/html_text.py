@@ -27,10 +27,12 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 #: Elements whose text never belongs to the article.
-LEFT_OUT = frozenset("""head script style noscript template svg math canvas iframe object audio video map nav header footer
-aside form button select textarea dialog menu""".split())
+LEFT_OUT = frozenset("""head title script style noscript template svg math canvas iframe object audio video map nav header footer
+aside button select textarea dialog menu""".split())
+#: Elements that may stand in a page's head; any other ends it, as the end tag may be missing.
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
 #: Elements that start a new line of text.
-BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
+BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,6 +77,7 @@ class _Lines(HTMLParser):
         self.marked = [0]  # open marked elements
         self.marks: dict[int, tuple[int, bool, str]] = {}  # marked element around it, whether surely marked, id
         self.titled: set[int] = set()  # innermost marked elements around titles and main elements
+        self.prose: set[int] = set()  # and around headings, paragraphs and articles
 
     def cut(self) -> None:
         text = _SPACE.sub(" ", "".join([part[0] for part in self.parts])).strip()
@@ -93,6 +96,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         self.names.append(tag)
         if tag in BLOCKS or tag in LEFT_OUT:
             self.cut()
@@ -108,8 +113,9 @@ class _Lines(HTMLParser):
             if self.open[depth][0] in BLOCKS or self.open[depth][0] in LEFT_OUT:
                 break
         number = len(self.names) - 1
-        left_out = tag in LEFT_OUT
-        against = surely = False
+        # An article's own header holds its title.
+        left_out = tag in LEFT_OUT and not (tag == "header" and any(name in ("article", "main") for name, _, _ in self.open))
+        against = surely = tag == "form"
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 left_out = True
@@ -123,6 +129,8 @@ class _Lines(HTMLParser):
             self.marked.append(number)
         if tag in ("h1", "main"):
             self.titled.add(self.marked[-1])
+        if tag in HEADINGS or tag in ("p", "article", "main"):
+            self.prose.add(self.marked[-1])
         self.hidden += left_out
         self.links += tag == "a"
         self.headings += tag in HEADINGS
@@ -179,7 +187,8 @@ def without_marked(parser: _Lines, sigma: float, share: float) -> list[tuple]:
     """The lines without the marked elements that hold no article text.
 
     A marked element stays if it holds all dense text, or over ``share`` of it
-    and either the title or a name that also says something else.
+    and either the title or a name that also says something else. A form stays if it is
+    wrapped around the page: with most of the dense text, and headings or paragraphs.
     """
     if not parser.marks or not parser.lines:
         return parser.lines
@@ -192,16 +201,21 @@ def without_marked(parser: _Lines, sigma: float, share: float) -> list[tuple]:
         if n:
             for text, mark, _ in line[3]:
                 held[mark] += len(text.strip())
-    total, titled, stay = sum(held.values()), set(parser.titled), {0}
+    total, titled, prose, stay = sum(held.values()), set(parser.titled), set(parser.prose), {0}
     for element in sorted(parser.marks, reverse=True):  # inner ones first: what stays counts for the element around it
         outer, surely, _ = parser.marks[element]
-        most = held[element] > share * total and (not surely or element in titled)
-        if most or 0 < total == held[element] or _is_chapter(
-                parser, element, parser.lines[first.get(element, 0):last.get(element, -1) + 1]):
+        if parser.names[element] == "form":
+            stays = held[element] > share * total and element in prose
+        else:
+            stays = held[element] > share * total and (not surely or element in titled) or 0 < total == held[element] or _is_chapter(
+                parser, element, parser.lines[first.get(element, 0):last.get(element, -1) + 1])
+        if stays:
             stay.add(element)
             held[outer] += held[element]
             if element in titled:
                 titled.add(outer)
+            if element in prose:
+                prose.add(outer)
     for element in sorted(parser.marks):
         if parser.marks[element][0] not in stay:
             stay.discard(element)
