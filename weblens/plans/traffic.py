@@ -7,14 +7,18 @@ a ``visit_log`` table, built on the parsed rows of
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import counts as C
 from weblens.operators import routes
 from weblens.operators import sessions as S
+from weblens.operators import sharing
 from weblens.operators import traffic as X
 from weblens.plans.visits import WITH_PARSED as _P
-from weblens.session import checkpoint_root
+from weblens.session import checkpoint_root, scratch_path
 from weblens.sources.tables import visit_log
 
 _VISITOR = "CASE WHEN visitor THEN uid END"
@@ -382,3 +386,15 @@ def host_route_templates(spark: SparkSession, root: str) -> DataFrame:
 def page_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Pages that the log holds under several spellings."""
     return routes.page_spelling_variants(visit_log(spark, root))
+
+
+def shareable_visit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of the visit log without names, exact times or rare pages, and return it.
+
+    The key of the pseudonyms is taken from ``WEBLENS_PSEUDONYM_KEY``. Without it a new one is
+    drawn and forgotten, so that the pseudonyms of two runs can't be matched.
+    """
+    out = scratch_path(spark, "shareable-log")
+    key = os.environ.get("WEBLENS_PSEUDONYM_KEY") or secrets.token_hex(32)
+    sharing.shareable_visits(visit_log(spark, root), key).write.parquet(out)
+    return spark.read.parquet(out)
