@@ -59,6 +59,17 @@ def test_ingest_twice_keeps_one_row_per_line(spark, small_dir, tmp_path):
     assert visits.count() + bad.count() == lines.count()
 
 
+def test_lines_added_to_a_loaded_file_are_loaded_later(spark, tmp_path):
+    rows = [(f"collect/2026-02-01/0{f}/n.tsv", i, f"u{i}\t1\thttp://a.example/{f}" if i % 5 else "bad") for f in range(4) for i in range(1, 21)]
+    lines = spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING")
+    target = str(tmp_path / "ingest")
+    loads = [lines.filter("line_no <= 7 AND file < 'collect/2026-02-01/03'"), lines.filter("line_no <= 7 OR file LIKE '%/01/%'"), lines, lines]
+    assert [jobs.ingest_lines(spark, load, target) for load in loads] == [3, 2, 3, 0]
+    visits, bad = jobs.ingested_visits(spark, target), jobs.quarantined_lines(spark, target)
+    assert sorted((r.file, r.line_no) for r in visits.select("file", "line_no").union(bad.select("file", "line_no")).collect()) == [r[:2] for r in rows]
+    assert bad.count() == 16
+
+
 def test_quarantine_holds_every_row_once(spark, small_dir, tmp_path):
     log = visit_log(spark, small_dir).union(spark.createDataFrame(
         [("u", "t", None), ("u", "t", "http://[::1/x"), ("u", "t", "http://a.example/[x")],

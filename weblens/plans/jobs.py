@@ -182,10 +182,10 @@ def ranked_path_host_counts_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- ingest
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
-    """Load the files not loaded before; return how many there were.
+    """Load the lines not loaded before; return how many files they are from.
 
-    Their lines go to a visits table, stored by UTC day of event time, and bad
-    lines to a quarantine. Files loaded by a committed run are skipped, and a
+    They go to a visits table, stored by UTC day of event time, and bad
+    lines to a quarantine. Lines loaded by a committed run are skipped, and a
     stopped run is done again, so there is one row for each line at all times.
     """
     run, files, batch = runs.take_files(spark, lines, target)

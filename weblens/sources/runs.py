@@ -38,23 +38,30 @@ def committed(spark: SparkSession, state: str, name: str, schema: str) -> DataFr
     return stored_table(spark, state, name, schema).filter(F.col("run") < next_run(spark, state)).drop("run")
 
 
+_FILES = "file STRING, last BIGINT, loaded BIGINT"
+
+
 def take_files(spark: SparkSession, lines: DataFrame, state: str, max_files: int | None = None) -> tuple[int, int, DataFrame]:
-    """The next run's number, how many new files it takes, and their lines.
+    """The next run's number, how many new or longer files it takes, and their new lines.
 
-    Files are taken in name order, ``max_files`` at most. Only the ``file``
-    column is scanned to find them. Their range of names reaches the scan of the
-    lines, which skips stored blocks that hold other files. Lines without a file
-    name are never taken.
+    Files are taken in name order, ``max_files`` at most. Each run notes the last line
+    number of its files, so lines that are added to a file later are taken later.
+    Only ``file`` and ``line_no`` are scanned to find them. Their range of names reaches
+    the scan of the lines, which skips stored blocks that hold other files. Lines
+    without a file name are never taken.
     """
     run = next_run(spark, state)
-    new = lines.select("file").filter("file IS NOT NULL").distinct().join(committed(spark, state, "files", "file STRING"), "file", "left_anti")
+    loaded = committed(spark, state, "files", _FILES).groupBy("file").agg(F.max("last").alias("loaded"))
+    held = lines.filter("file IS NOT NULL").groupBy("file").agg(F.max("line_no").alias("last"))
+    new = held.join(loaded, "file", "left").filter("loaded IS NULL OR last > loaded").select("file", "last", "loaded")
     if max_files:
         new = new.orderBy("file").limit(max_files)
     path = f"{state}/files/run={run}"
     new.write.mode("overwrite").parquet(path)
-    taken = spark.read.schema("file STRING").parquet(path)
+    taken = spark.read.schema(_FILES).parquet(path)
     first, last, files = taken.agg(F.min("file"), F.max("file"), F.count("*")).first()
-    return run, files, lines.filter(F.col("file").between(first, last)).join(taken, "file", "left_semi")
+    batch = lines.filter(F.col("file").between(first, last)).join(taken.select("file", "loaded"), "file")
+    return run, files, batch.filter("loaded IS NULL OR line_no > loaded").select(*lines.columns)
 
 
 def commit(spark: SparkSession, state: str, run: int) -> None:
