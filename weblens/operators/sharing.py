@@ -28,7 +28,7 @@ def shareable_visits(log: DataFrame, key: str, least: int = LEAST_VISITORS) -> D
     visits = hosted_visits(log).filter(T.is_visitor("uid") & (F.col("host") != "")).select(
         "uid", T.event_epoch("ts").alias("e"), "host", "path").filter("e IS NOT NULL")
     visits = visits.select("uid", T.utc_day("e").alias("day"), "host", F.struct("host", "path").alias("page"))
-    seen = visits.select("page", "uid").distinct()
+    seen = visits.select("page", "uid").distinct().checkpoint()  # used for pages and hosts
     pages = seen.groupBy("page").agg(F.count("*").alias("on_page"))
     hosts = seen.select("page.host", "uid").distinct().groupBy("host").agg(F.count("*").alias("on_host"))
     known = spread_join(pages.withColumn("host", F.col("page.host")), hosts, "host", "page").select(
