@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents, odd_documents, sentences
@@ -64,6 +65,36 @@ def test_rows_with_one_id_are_linked_by_their_own_text(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(3, 3), (5, 3), (5, 5), (6, 5), (8, 3)]
 
 
+def test_documents_that_only_share_passages_are_no_candidates(spark):
+    # Each text holds a passage of the one before and one of the next, so all meet in postings that few others hold.
+    parts = sentences(8, [f"{w}{i}" for w in WORDS for i in range(9)], 81, 40)
+    texts = [" ".join(parts[i:i + 2]) for i in range(80)]
+    texts += [f"{texts[i]} more" for i in range(0, 80, 8)]
+    rows = [(str(i).encode(), near.shingle_hashes(t.encode().split(), 3)) for i, t in enumerate(texts)]
+    marks = near.signatures([hashes for _, hashes in rows], 64).view("int32").tolist()
+    sets = spark.createDataFrame([(digest, m) for (digest, _), m in zip(rows, marks)], "digest BINARY, signature ARRAY<INT>")
+    matches = near.matches_needed(0.85)
+    assert near.met_in_postings(sets, matches).count() > 40
+    groups = {}
+    for r in near.candidate_groups(sets, matches).collect():
+        groups.setdefault(bytes(r["root"]), set()).add(int(r["digest"]))
+    assert sorted(map(sorted, groups.values())) == [[i, 80 + i // 8] for i in range(0, 80, 8)]
+
+
+def test_matched_links_connect_what_all_pairs_connect():
+    draw = np.random.default_rng(4)
+    marks = draw.integers(0, 3, (150, 12), dtype=np.int32)
+    for matches in (6, 8, 9, 12):
+        roots = []
+        alike = [(i, j) for i, j in combinations(range(150), 2) if (marks[i] == marks[j]).sum() >= matches]
+        for links in (alike, near.matched_links(marks, matches)):
+            found = near._Links(150)
+            for i, j in links:
+                found.join(i, j)
+            roots.append([found.root(i) for i in range(150)])
+        assert roots[0] == roots[1]
+
+
 def test_matches_needed_leaves_little_to_chance():
     assert near.matches_needed(0.85, 64) < 0.85 * 64
     assert near.matches_needed(1.0, 64) == 64

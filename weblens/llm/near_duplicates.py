@@ -9,12 +9,16 @@
 3. Prefix and skip merging: two sets that agree so often also meet in the
    ``coordinates - matches + 1`` rarest postings of each. Only these are merged;
    the longer ones, which hold passages that many documents share, are skipped.
-   Sets that meet form candidate groups.
-4. Each group is checked on its full shingle sets, exactly. Collisions within it
-   are counted through the shingles themselves, and pairs that are already
-   connected are skipped. Large groups are split into blocks, and each pair of
-   blocks is a task of its own.
-5. The links found give the final components.
+4. Among the sets that meet, directly or through others, collisions are counted
+   over all coordinates. Only pairs with at least ``matches`` of them are retained,
+   and these form the candidate groups. So documents that merely share a passage
+   part here, before any text is moved.
+5. Each group is checked on its full shingle sets, exactly. Pairs that are already
+   connected are skipped.
+6. The links found give the final components.
+
+Steps 4 and 5 split large groups into blocks, and each pair of blocks is a task of
+its own.
 
 No step lists the pairs of a group, and a posting of any length is only ever
 aggregated.
@@ -30,8 +34,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
-from weblens.llm.common import ascii_words, free_name, stored
+from weblens.llm.common import ascii_words, stored
 from weblens.llm.graph import components
 
 COORDINATES = 64
@@ -116,7 +121,7 @@ def _sign(size: int, coordinates: int):
     return sign
 
 
-def candidate_groups(sets: DataFrame, coordinates: int, matches: int) -> DataFrame:
+def met_in_postings(sets: DataFrame, matches: int) -> DataFrame:
     """``digest, root`` of the sets that meet in rare postings, directly or through others."""
     value = F.posexplode("signature").alias("coordinate", "value")
     posts = sets.select("digest", value).select(
@@ -127,7 +132,19 @@ def candidate_groups(sets: DataFrame, coordinates: int, matches: int) -> DataFra
     rare = F.greatest(F.size("met") - F.lit(matches - 1), F.lit(0))
     merged = stored(met.select("digest", F.explode(F.slice("met", F.lit(1), rare)["post"]).alias("post")))
     first = merged.groupBy("post").agg(F.min("digest").alias("first"))
-    return components(merged.join(first, "post").select(F.col("digest").alias("a"), F.col("first").alias("b")))
+    return _members(components(merged.join(first, "post").select(F.col("digest").alias("a"), F.col("first").alias("b"))))
+
+
+def _members(found: DataFrame) -> DataFrame:
+    """``digest, root`` of all sets in components, roots included."""
+    return found.select(F.col("node").alias("digest"), "root").union(found.select("root", "root").distinct())
+
+
+def _block_pairs(members: DataFrame, sizes: DataFrame) -> GroupedData:
+    """The members of each group by pairs of its ``blocks``: each goes to the pair of its own block with each block."""
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    dealt = members.join(sizes, "root").select(*members.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return dealt.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).groupBy("root", "low", "high")
 
 
 class _Links:
@@ -148,6 +165,34 @@ class _Links:
         return i != j
 
 
+def matched_links(marks: np.ndarray, matches: int) -> list[tuple[int, int]]:
+    """Links that connect all signatures with at least ``matches`` equal coordinates, directly or through others."""
+    found, links = _Links(len(marks)), []
+    for i in range(len(marks)):
+        # Whatever is connected with the first one meets the rest when their turn comes.
+        if i == 0 or found.root(i) != 0:
+            collisions = np.count_nonzero(marks == marks[i], axis=1)
+            links += [(i, j) for j in np.flatnonzero(collisions >= matches).tolist() if found.join(i, j)]
+    return links
+
+
+def _match(matches: int):
+    def match(group: pd.DataFrame) -> pd.DataFrame:
+        digests = list(group["digest"])
+        links = matched_links(np.stack(list(group["signature"])), matches)
+        return pd.DataFrame({"a": [digests[i] for i, _ in links], "b": [digests[j] for _, j in links]})
+
+    return match
+
+
+def candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
+    """``digest, root`` of the sets whose signatures match in at least ``matches`` coordinates, directly or through others."""
+    met = met_in_postings(sets, matches)
+    sizes = met.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    signed = met.join(sets.select("digest", "signature"), "digest").select("root", "digest", "signature")
+    return _members(components(_block_pairs(signed, sizes).applyInPandas(_match(matches), "a BINARY, b BINARY")))
+
+
 def exact_links(sets: list[set[bytes]], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity is at least ``percent`` hundredths, directly or through others."""
     numbers: dict[bytes, int] = {}
@@ -192,19 +237,13 @@ def exact_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int,
 
     A set's text is found by document id and text hash (``mark``), as rows may share an id.
     """
-    member = groups.select(F.col("node").alias("digest"), "root").union(groups.select("root", "root").distinct())
-    member = stored(sets.join(member, "digest").select("doc_id", "mark", "digest", "root"))
+    member = stored(sets.join(groups, "digest").select("doc_id", "mark", "digest", "root"))
     if member.count() <= BROADCAST_ROWS:
         member = F.broadcast(member)
     texts = stored(docs.join(member, ["doc_id", "mark"]))
     sizes = texts.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))
-    texts = texts.join(sizes, "root")
-    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    # A document goes to the pair of its own block with each block.
-    cells = texts.select("root", "digest", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    cells = cells.select("root", "digest", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    links = cells.groupBy("root", "low", "high").applyInPandas(_check(size, percent), "a BINARY, b BINARY")
+    links = _block_pairs(texts.select("root", "digest", "text"), sizes).applyInPandas(_check(size, percent), "a BINARY, b BINARY")
     return components(links).select(F.col("node").alias("digest"), "root")
 
 
@@ -226,7 +265,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sets = signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min(F.struct("doc_id", "mark")).alias("text"), F.first("signature").alias("signature"))
     sets = stored(sets.select("digest", "text.*", "signature"))
-    groups = candidate_groups(sets, coordinates, matches_needed(percent / 100, coordinates, miss))
+    groups = candidate_groups(sets, matches_needed(percent / 100, coordinates, miss))
     linked = exact_groups(rows, sets.select("digest", "doc_id", "mark"), groups, shingle_words, percent)
     roots = sets.select("digest", "doc_id").join(linked, "digest", "left").select(
         "digest", "doc_id", F.coalesce("root", "digest").alias("root"))
