@@ -4,9 +4,11 @@ brute force, over the same edges."""
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
+from weblens.operators import graph as G
 from weblens.operators.graph import (connected_components, host_path_components, host_similarity_top_pairs,
                                      similar_hosts)
 from tests.conftest import log_frame
@@ -165,3 +167,16 @@ def test_mirror_groups_by_hand(spark):
     assert sorted(map(tuple, mirror_host_groups(log).collect())) == [
         ("a.example", "a.example", 2, 2), ("b.example", "a.example", 2, 2), ("c.example", "c.example", 2, 1),
         ("d.example", "d.example", 1, 0), ("e.example", "c.example", 2, 1)]
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.75, 1.0])
+def test_pairs_above_similarity_equal_all_pairs(spark, least):
+    draw = random.Random(11)
+    sets = {f"h{i:03d}": {f"/p/{int(draw.paretovariate(0.6)) % 60}" for _ in range(draw.choice([1, 2, 5, 12, 40]))} for i in range(120)}
+    sets |= {f"copy{i}": sets["h007"] for i in range(5)}
+    sets |= {f"part{i}": {f"/q/{k}" for k in range(2 ** i)} for i in range(7)}  # neighbours are exactly half alike
+    edges = spark.createDataFrame([(h, p) for h, paths in sets.items() for p in paths], "host STRING, path STRING")
+    expected = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
+    got = G.pairs_above_similarity(edges, least).collect()
+    assert len(got) == len({(r.host, r.other) for r in got})
+    assert {(r.host, r.other): r.similarity for r in got} == {pair: s for pair, s in expected.items() if s >= least}

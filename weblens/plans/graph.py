@@ -73,3 +73,22 @@ FROM h LEFT JOIN s ON s.host = h.host LEFT JOIN g ON g.served = s.served
 def mirror_host_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each std host with the group of hosts that serve exactly the same deep paths."""
     return G.mirror_host_groups(visit_log(spark, root))
+
+
+# Every pair of hosts sharing a deep path with its Jaccard index, from one half up.
+HOST_PAIRS_ABOVE_SIMILARITY_SQL = _P + """
+, e AS (SELECT DISTINCT std_host AS host, stripped AS path FROM p
+        WHERE NOT std_bad AND std_host IS NOT NULL AND std_host <> ''
+          AND len(list_filter(string_split(stripped, '/'), lambda x: x <> '')) >= 2)
+, s AS (SELECT host, count(*) AS n FROM e GROUP BY host)
+, i AS (SELECT a.host AS host, b.host AS other, count(*) AS shared
+        FROM e a JOIN e b ON a.path = b.path AND a.host < b.host GROUP BY 1, 2)
+SELECT i.host, i.other, CAST(i.shared AS DOUBLE) / (sa.n + sb.n - i.shared) AS similarity
+FROM i JOIN s sa ON sa.host = i.host JOIN s sb ON sb.host = i.other WHERE 2 * i.shared >= sa.n + sb.n - i.shared
+"""
+
+
+def host_pairs_above_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs of std hosts whose deep-path sets are at least half alike: mirrors and cloned sites."""
+    checkpoint_root(spark)
+    return G.host_pairs_above_similarity(visit_log(spark, root))
