@@ -11,7 +11,7 @@ import duckdb
 from tests.conftest import log_frame
 from tests.sqlcheck import diff, rows_of_df, rows_of_sql
 from weblens.operators import routes
-from weblens.operators.sessions import host_transition_counts
+from weblens.operators.sessions import campaign_sessions, host_transition_counts
 from weblens.plans import registry, traffic
 
 
@@ -129,3 +129,16 @@ def test_visits_count_under_the_registration_in_force(spark, tmp_path):
     counted = {(str(day), category): (n, visitors) for day, category, n, visitors in rows if category != "video"}
     assert counted == {("2026-02-02", "news"): (8, 2), ("2026-02-02", None): (4, 2), ("2026-02-04", None): (4, 2),
                        ("2026-02-05", "docs"): (4, 2), ("2026-02-09", "docs"): (4, 2)}
+
+
+def test_sessions_are_credited_to_the_latest_campaign_link(spark):
+    at = lambda day, clock: f"2026-02-{day:02d} {clock}"
+    rows = [
+        ("a", at(2, "10:00:00"), "http://x.example/"), ("a", at(2, "10:20:00"), "http://x.example/?utm_source=&utm_source=mail&utm_medium=m"),
+        ("a", at(2, "10:45:00"), "http://x.example/q"),
+        ("a", at(3, "10:00:00"), None), ("a", at(4, "10:00:00"), "/?utm_medium=only"),  # still the link of the 2nd
+        ("a", at(5, "10:00:00"), "/?utm_source=b=c&utm_campaign=z"), ("a", at(5, "10:00:00"), "/?utm_source=b=c&utm_medium=m"),
+        ("b", at(2, "09:00:00"), "/"), ("b", at(3, "09:00:00"), "/?utm_source=mail&utm_medium=m#x"), ("-", at(3, "09:00:00"), "/?utm_source=mail"),
+    ]
+    got = {tuple(r[:3]): tuple(r[3:]) for r in campaign_sessions(log_frame(spark, rows)).collect()}
+    assert got == {("mail", "m", None): (4, 6, 2), ("b=c", "m", None): (1, 2, 1), (None, None, None): (1, 1, 1)}

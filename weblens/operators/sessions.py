@@ -11,10 +11,11 @@ by the visitor's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import eventtime as T
+from weblens.functions import params as P
 from weblens.functions import urls as U
 from weblens.operators.urls import with_std_parts
 
@@ -125,3 +126,32 @@ def host_transition_counts(log: DataFrame) -> DataFrame:
 
     moves = inside.union(between).filter("from_host <> to_host").groupBy("from_host", "to_host", "uid").agg(F.count("*").alias("n"))
     return moves.groupBy("from_host", "to_host").agg(F.sum("n").alias("moves"), F.count("*").alias("visitors"))
+
+
+def campaign_sessions(log: DataFrame) -> DataFrame:
+    """``source, medium, campaign, sessions, visits, visitors``: each session credited to its visitor's latest campaign link.
+
+    A link counts if its URL names a ``utm_source``. Sessions consist of whole half-hour
+    buckets, so the latest link of each bucket is enough, and no task orders all rows
+    of a visitor.
+    """
+    tokens = F.filter(P.query_tokens(U.raw_query("url")), P.is_key_value)
+
+    def first_value(name: str) -> Column:
+        values = F.transform(F.filter(tokens, lambda t: P.param_name(t) == name), P.param_value)
+        return F.try_element_at(F.filter(values, lambda v: v != ""), F.lit(1))
+
+    timed = log.select("uid", T.event_epoch("ts").alias("e"), *(first_value(f"utm_{name}").alias(name) for name in ("source", "medium", "campaign")))
+    # The smallest of these is the latest link; at equal times the smallest names, missing ones last.
+    link = F.struct((-F.col("e")).alias("age"), "source", F.col("medium").isNull().alias("no_medium"), "medium",
+                    F.col("campaign").isNull().alias("no_campaign"), "campaign")
+    buckets = timed.filter(T.is_visitor("uid") & F.col("e").isNotNull()).groupBy("uid", F.floor(F.col("e") / GAP_SECONDS).alias("b")).agg(
+        F.min("e").alias("first"), F.max("e").alias("last"), F.count(F.lit(1)).alias("visits"),
+        F.min(F.when(F.col("source").isNotNull(), link)).alias("link"))
+    so_far = Window.partitionBy("uid").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    credited = _numbered(buckets).withColumn("link", F.last("link", ignorenulls=True).over(so_far))
+    sessions = credited.groupBy("uid", "sid").agg(F.sum("visits").alias("visits"), F.max_by("link", "b").alias("link"))
+    names = ["source", "medium", "campaign"]
+    by_visitor = sessions.select("uid", "visits", *(F.col(f"link.{name}") for name in names)).groupBy(*names, "uid").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("visits").alias("visits"))
+    return by_visitor.groupBy(*names).agg(F.sum("sessions").alias("sessions"), F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("visitors"))

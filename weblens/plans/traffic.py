@@ -377,6 +377,30 @@ def host_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.host_transition_counts(visit_log(spark, root))
 
 
+def _first_value(name: str) -> str:
+    """SQL for the first non-empty value of a parameter in ``query``."""
+    return f"""list_filter(list_transform(list_filter(string_split(query, '&'), lambda t: starts_with(t, '{name}=')),
+                              lambda t: substr(t, {len(name) + 2})), lambda v: v <> '')[1]"""
+
+
+# Sessions by the latest campaign link of their visitor up to their end.
+CAMPAIGN_SESSIONS_SQL = _P + _SESSIONS + f"""
+, u AS (SELECT uid, sid, max(ev) AS session_end, count(*) AS visits FROM s GROUP BY uid, sid)
+, c AS (SELECT DISTINCT uid, ev, {_first_value("utm_source")} AS source, {_first_value("utm_medium")} AS medium,
+               {_first_value("utm_campaign")} AS campaign
+        FROM p WHERE visitor AND ev IS NOT NULL)
+, k AS (SELECT * FROM c WHERE source IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY uid, ev ORDER BY source, medium NULLS LAST, campaign NULLS LAST) = 1)
+SELECT k.source, k.medium, k.campaign, count(*) AS sessions, CAST(sum(u.visits) AS BIGINT) AS visits, count(DISTINCT u.uid) AS visitors
+FROM u ASOF LEFT JOIN k ON u.uid = k.uid AND u.session_end >= k.ev GROUP BY 1, 2, 3
+"""
+
+
+def campaign_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, visits and visitors that each advertising campaign brought."""
+    return S.campaign_sessions(visit_log(spark, root))
+
+
 def host_route_templates(spark: SparkSession, root: str) -> DataFrame:
     """The URL routes of each std host, with a wildcard for parts that take many values."""
     checkpoint_root(spark)
