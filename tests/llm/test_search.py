@@ -81,6 +81,14 @@ def test_documents_that_only_share_passages_are_no_candidates(spark):
     assert sorted(map(sorted, groups.values())) == [[i, 80 + i // 8] for i in range(0, 80, 8)]
 
 
+def test_sets_that_share_single_values_with_many_others_do_not_meet(spark):
+    # As in a large corpus, nearly every value is held by some unrelated set too.
+    marks = np.random.default_rng(3).integers(0, 500, (1000, 64))
+    marks[1, :40] = marks[0, :40]
+    sets = spark.createDataFrame([(str(i).encode(), m) for i, m in enumerate(marks.tolist())], "digest BINARY, signature ARRAY<INT>")
+    assert {int(r["digest"]) for r in near.met_in_postings(sets, 39).collect()} == {0, 1}
+
+
 def test_matched_links_connect_what_all_pairs_connect():
     draw = np.random.default_rng(4)
     marks = draw.integers(0, 3, (150, 12), dtype=np.int32)

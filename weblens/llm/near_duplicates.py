@@ -3,12 +3,14 @@
 1. Each document becomes a set of word shingles. Documents with equal sets count
    as one from here on, so exact copies cost nothing more.
 2. A set's signature holds the lowest hash under each of ``coordinates`` hash
-   functions. Sets are posted under every (coordinate, value) pair. Two sets of
-   the wanted similarity agree on at least ``matches`` coordinates, but for a
-   chance below ``miss``.
-3. Prefix and skip merging: two sets that agree so often also meet in the
-   ``coordinates - matches + 1`` rarest postings of each. Only these are merged;
-   the longer ones, which hold passages that many documents share, are skipped.
+   functions. Two sets of the wanted similarity agree on at least ``matches``
+   coordinates, but for a chance below ``miss``. Sets are posted under the values
+   of every two neighbouring coordinates: in a large corpus most sets share single
+   values with unrelated ones, which would connect nearly all of them, but rarely
+   two at once.
+3. Prefix and skip merging: sets that agree so often meet in so many postings that
+   they also meet in the rarest ones of each. Only these are merged; the longer
+   ones, which hold passages that many documents share, are skipped.
 4. Among the sets that meet, directly or through others, collisions are counted
    over all coordinates. Only pairs with at least ``matches`` of them are retained,
    and these form the candidate groups. So documents that merely share a passage
@@ -121,15 +123,21 @@ def _sign(size: int, coordinates: int):
     return sign
 
 
-def met_in_postings(sets: DataFrame, matches: int) -> DataFrame:
-    """``digest, root`` of the sets that meet in rare postings, directly or through others."""
-    value = F.posexplode("signature").alias("coordinate", "value")
-    posts = sets.select("digest", value).select(
-        "digest", F.shiftleft(F.col("coordinate").cast("bigint"), 32).bitwiseOR(F.col("value").cast("bigint").bitwiseAND(0xFFFFFFFF)).alias("post"))
+def met_in_postings(sets: DataFrame, matches: int, coordinates: int = COORDINATES) -> DataFrame:
+    """``digest, root`` of the sets that meet in rare postings, directly or through others.
+
+    All sets that agree on at least ``matches`` of the ``coordinates`` meet.
+    """
+    # Each coordinate that differs spoils one posting. If that may spoil all postings of two, each coordinate has its own.
+    width = 2 if matches > coordinates // 2 and coordinates % 2 == 0 else 1
+    meetings = coordinates // width - (coordinates - matches)
+    starts = F.sequence(F.lit(0), F.lit(coordinates - width), F.lit(width))
+    values = F.transform(starts, lambda i: F.xxhash64(i, F.slice("signature", i + 1, F.lit(width))))
+    posts = sets.select("digest", F.explode(values).alias("post"))
     shared = posts.groupBy("post").agg(F.count("*").alias("held")).filter("held > 1")
     met = posts.join(shared, "post").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("held", "post"))).alias("met"))
     # Postings held by one set alone come first in the order of rarity, and merge nothing.
-    rare = F.greatest(F.size("met") - F.lit(matches - 1), F.lit(0))
+    rare = F.greatest(F.size("met") - F.lit(meetings - 1), F.lit(0))
     merged = stored(met.select("digest", F.explode(F.slice("met", F.lit(1), rare)["post"]).alias("post")))
     first = merged.groupBy("post").agg(F.min("digest").alias("first"))
     return _members(components(merged.join(first, "post").select(F.col("digest").alias("a"), F.col("first").alias("b"))))
@@ -185,9 +193,9 @@ def _match(matches: int):
     return match
 
 
-def candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
+def candidate_groups(sets: DataFrame, matches: int, coordinates: int = COORDINATES) -> DataFrame:
     """``digest, root`` of the sets whose signatures match in at least ``matches`` coordinates, directly or through others."""
-    met = met_in_postings(sets, matches)
+    met = met_in_postings(sets, matches, coordinates)
     sizes = met.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     signed = met.join(sets.select("digest", "signature"), "digest").select("root", "digest", "signature")
     return _members(components(_block_pairs(signed, sizes).applyInPandas(_match(matches), "a BINARY, b BINARY")))
@@ -265,7 +273,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sets = signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min(F.struct("doc_id", "mark")).alias("text"), F.first("signature").alias("signature"))
     sets = stored(sets.select("digest", "text.*", "signature"))
-    groups = candidate_groups(sets, matches_needed(percent / 100, coordinates, miss))
+    groups = candidate_groups(sets, matches_needed(percent / 100, coordinates, miss), coordinates)
     linked = exact_groups(rows, sets.select("digest", "doc_id", "mark"), groups, shingle_words, percent)
     roots = sets.select("digest", "doc_id").join(linked, "digest", "left").select(
         "digest", "doc_id", F.coalesce("root", "digest").alias("root"))
