@@ -3,6 +3,8 @@ one-shot result."""
 
 from __future__ import annotations
 
+import pytest
+
 from weblens.operators import counts as C
 from weblens.plans import incremental as I
 from weblens.sources.logfiles import cut_log_lines
@@ -28,3 +30,12 @@ def test_runs_and_a_stop_give_the_one_shot_counts(spark, small_dir, tmp_path):
 
     got = I.run_until_done(spark, lines, str(tmp_path / "params"), I.PAGES_PER_PARAM, (3, 1000))
     assert sorted(tuple(r) for r in got.collect()) == want_params
+
+
+@pytest.mark.parametrize("spec", [I.PAGES_PER_PARAM])
+def test_stored_pairs_are_never_broadcast(spark, capsys, spec):
+    pairs = spark.createDataFrame([("a", "x"), ("b", "y")], spec.pair_schema)
+    fresh = I.not_stored(pairs, pairs.limit(1))
+    assert fresh.count() == 1
+    fresh.explain()
+    assert "Broadcast" not in capsys.readouterr().out

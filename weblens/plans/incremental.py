@@ -54,13 +54,22 @@ def current_counts(spark: SparkSession, state: str, spec: PairCount) -> DataFram
     return counts.filter(F.col("run") == runs.next_run(spark, state) - 1).select(spec.key, "count")
 
 
+def not_stored(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs that are not in ``stored``.
+
+    The stored pairs grow with the log, and far beyond the size of their compressed
+    files once they are read, so they are shuffled and never broadcast.
+    """
+    return pairs.join(stored.hint("merge"), list(stored.columns), "left_anti")
+
+
 def run_once(spark: SparkSession, lines: DataFrame, state: str, spec: PairCount, max_files: int | None = None) -> int:
     """Take up to ``max_files`` new files; return how many were taken."""
     run, files, batch = runs.take_files(spark, lines, state, max_files)
     if not files:
         return 0
     stored = runs.committed(spark, state, "pairs", spec.pair_schema)
-    fresh = spec.pairs(cut_log_lines(batch)).join(stored, list(stored.columns), "left_anti")
+    fresh = not_stored(spec.pairs(cut_log_lines(batch)), stored)
     fresh.write.mode("overwrite").parquet(f"{state}/pairs/run={run}")
     new_pairs = spark.read.schema(spec.pair_schema).parquet(f"{state}/pairs/run={run}")
     delta = C.count_by_key(spec.counted(new_pairs), spec.key)
