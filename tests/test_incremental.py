@@ -32,7 +32,7 @@ def test_runs_and_a_stop_give_the_one_shot_counts(spark, small_dir, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == want_params
 
 
-@pytest.mark.parametrize("spec", [I.PAGES_PER_PARAM])
+@pytest.mark.parametrize("spec", [I.PAGES_PER_PARAM, I.HOSTS_PER_PATH])
 def test_stored_pairs_are_never_broadcast(spark, capsys, spec):
     pairs = spark.createDataFrame([("a", "x"), ("b", "y")], spec.pair_schema)
     fresh = I.not_stored(pairs, pairs.limit(1))
