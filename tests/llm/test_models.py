@@ -135,6 +135,13 @@ def test_unseen_clean_texts_are_rarely_rejected(spark):
     assert rows.count() == 600 and rows.filter("NOT accepted").count() <= 12
 
 
+def test_quality_models_learn_from_all_trusted_texts(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
+    marks = docs.selectExpr("doc_id", "CAST(doc_id % 10 <> 0 AS INT) AS quality")
+    assert quality_lm.trusted_texts(docs, marks.union(marks)).distinct().count() == 45_000
+    assert quality_lm.trusted_texts(docs, marks, rows=100).count() == 200
+
+
 def test_character_probabilities_add_up_to_one(spark):
     texts = documents(spark, sentences(8, ENGLISH, 40))
     model = quality_lm.QualityModel(texts)

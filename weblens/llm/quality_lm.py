@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from weblens.llm.common import WorkTables, fetched, free_name, labelled_sample, stored
+from weblens.llm.common import WorkTables, fetched, free_name, stored
 
 ORDER = 5
 BITS = 10
@@ -40,7 +40,8 @@ _FIRST = 257
 SYMBOLS = (1 << BITS) - _FIRST
 SHARD_ROWS = 4_000_000
 QUANTILE = 0.995
-SAMPLE_ROWS = 20_000
+#: Up to so many ids of trusted documents, of about 50 bytes each, are sent to the documents; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 _PART = 1 << 20
 #: A character is repeated if it and those before it, four n-grams in all, stood in the text before.
 _REPEATED_GRAMS = 4
@@ -271,8 +272,8 @@ class QualityModel:
 class CrossModel:
     """A model of each half of the trusted texts."""
 
-    def __init__(self, sample: DataFrame):
-        self.halves = tuple(QualityModel(sample.filter(half_of(F.col("text")) == half)) for half in (0, 1))
+    def __init__(self, texts: DataFrame):
+        self.halves = tuple(QualityModel(texts.filter(half_of(F.col("text")) == half)) for half in (0, 1))
 
     def scored(self, docs: DataFrame, into: str, text: str = "text") -> DataFrame:
         """``docs`` with the perplexity of each text under the model that has not learned from it."""
@@ -292,12 +293,24 @@ def half_of(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(2))
 
 
-def with_perplexity(docs: DataFrame, labels: DataFrame, into: str, columns: list[str], rows: int = SAMPLE_ROWS, text: str = "text") -> DataFrame:
+def trusted_texts(docs: DataFrame, labels: DataFrame, rows: int | None = None) -> DataFrame:
+    """``text`` of all documents with quality label 1, or of ``2 * rows`` of them, chosen by id."""
+    ids = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    if rows is not None:
+        ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows)
+    if ids.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    return docs.select("doc_id", "text").filter("text IS NOT NULL").join(ids, "doc_id").select("text")
+
+
+def with_perplexity(docs: DataFrame, labels: DataFrame, into: str, columns: list[str], rows: int | None = None, text: str = "text") -> DataFrame:
     """``columns`` of ``docs`` with the perplexity of each text, stored as a Parquet table in the shared scratch space.
 
-    The models learn from about ``rows`` documents with quality label 1 each.
+    The two models learn from all documents with quality label 1, or from about ``rows`` each.
     """
-    model = CrossModel(labelled_sample(docs, labels, "quality", 2 * rows, F.col("quality") == 1))
+    trusted = WorkTables(docs.sparkSession, "trusted")
+    model = CrossModel(trusted.stored(trusted_texts(docs, labels, rows)))
+    trusted.remove()
     scores = WorkTables(docs.sparkSession, "scores").stored(model.scored(docs, into, text).select(*columns, into))
     model.release()
     return scores
@@ -326,7 +339,7 @@ class Limits:
         return limit.otherwise(F.lit(float("inf")))
 
 
-def judged(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, least: int = 100, text: str = "text") -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, rows: int | None = None, least: int = 100, text: str = "text") -> DataFrame:
     """``doc_id, lang, perplexity, max_perplexity, accepted`` of every document.
 
     Null texts and those of white space alone have no perplexity and are not accepted.
@@ -346,7 +359,7 @@ def accepted_shares(judgements: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").alias("documents"), F.avg(F.col("accepted").cast("int")).alias("accepted"))
 
 
-def without_poor(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, least: int = 100, text: str = "text") -> DataFrame:
+def without_poor(docs: DataFrame, labels: DataFrame, rows: int | None = None, least: int = 100, text: str = "text") -> DataFrame:
     """The documents whose text reads like trusted text, with their own columns. Texts without characters stay."""
     perplexity = free_name(docs, "perplexity")
     scores = with_perplexity(docs, labels, perplexity, docs.columns, rows, text)
