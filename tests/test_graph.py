@@ -11,6 +11,7 @@ import pytest
 from weblens.operators import graph as G
 from weblens.operators.graph import (connected_components, host_path_components, host_similarity_top_pairs,
                                      similar_hosts)
+from weblens.operators.overlap import most_similar, similar_sets
 from tests.conftest import log_frame
 
 
@@ -180,3 +181,29 @@ def test_pairs_above_similarity_equal_all_pairs(spark, least):
     got = G.pairs_above_similarity(edges, least).collect()
     assert len(got) == len({(r.host, r.other) for r in got})
     assert {(r.host, r.other): r.similarity for r in got} == {pair: s for pair, s in expected.items() if s >= least}
+
+
+def test_similar_hosts_store_few_rows_for_many_pairs(spark, tmp_path):
+    # 250 hosts share one path, which makes 31,125 pairs.
+    edges = spark.createDataFrame([(f"h{i:03d}", p) for i in range(250) for p in ("/x/1", f"/own/{i}")], "host STRING, path STRING")
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(str(tmp_path))
+    try:
+        got = _collect_ranked(similar_hosts(edges, 2))
+    finally:
+        context.setCheckpointDir(before)
+    assert got["h000"] == [("h001", 1 / 3), ("h002", 1 / 3)] and len(got) == 250
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 200_000
+
+
+def test_similar_sets_are_the_same_in_many_blocks(spark):
+    draw = random.Random(3)
+    edges = sorted({(f"h{i:02d}", f"/p/{int(draw.paretovariate(0.7)) % 30}") for i in range(50) for _ in range(draw.choice([1, 4, 15]))})
+    frame = spark.createDataFrame(edges, "host STRING, path STRING")
+    found = similar_sets(frame, most_similar(3, 4), block_members=60).collect()
+    assert len(found) > 3 * 50  # each block of hosts gives its best
+    got = {}
+    for r in sorted(found, key=lambda r: (r.host, -r.similarity, r.other)):
+        got.setdefault(r.host, []).append((r.other, r.similarity))
+    _same({h: pairs[:3] for h, pairs in got.items()}, {h: pairs for h, pairs in _top_similar(edges, 3).items() if pairs})

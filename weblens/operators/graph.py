@@ -9,8 +9,8 @@ of the same component). The loop ends when no label changes; labels are
 checkpointed every round so the plan does not grow with the rounds.
 
 The same edges give each host its most similar hosts by the Jaccard index of
-their deep-path sets (:func:`similar_hosts`), exactly, while pairing hosts
-only through paths held by a bounded number of hosts. They also give all pairs
+their deep-path sets (:func:`similar_hosts`), exactly, comparing the sets
+by blocks (:mod:`weblens.operators.overlap`). They also give all pairs
 of hosts above a similarity (:func:`pairs_above_similarity`).
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import urls as U
 from weblens.functions.ranking import top_per_group
+from weblens.operators.overlap import most_similar, similar_sets
 from weblens.operators.registry import spread_join
 from weblens.operators.traffic import hosted_visits
 
@@ -161,94 +162,15 @@ def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) ->
 
     Similarity is the Jaccard index of the hosts' path sets (``edges`` holds
     distinct ``host, path`` rows); ranks order by similarity descending, ties
-    by ``other`` ascending, and only pairs sharing a path appear. The result
-    is exact without pairing the hosts of a widely shared path:
-
-    * A path held by at most ``pair_group_limit`` hosts is *cold*; pairs of
-      hosts sharing a cold path are formed (at most ``pair_group_limit`` per
-      edge) and get their exact similarity.
-    * The other paths are *hot*. Two hosts sharing no cold path overlap only
-      in hot paths, so every such partner with the same hot-path set and the
-      same size has the same similarity to a host. Hosts are grouped into
-      such classes, and a host meets each class once, through their smallest
-      shared hot path; of each class only its first ``k + 1`` names can rank.
-    * A host whose ``k``-th candidate similarity already exceeds what hot
-      paths alone could give (its hot share) skips the classes; any other
-      host with ``k`` candidates meets only classes whose size can still
-      reach its ``k``-th similarity.
+    by ``other`` ascending, and only pairs sharing a path appear. Hosts that share
+    a path held by at most ``pair_group_limit`` hosts of a block are ranked first; the
+    others are ranked only where they can still be among the ``k``. The result is
+    exact with any limit.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    edges = edges.select("host", "path").checkpoint()
-    spread = edges.groupBy("path").agg(F.count(F.lit(1)).alias("n_hosts"))
-    tagged = edges.join(spread, "path")
-    hot_path = F.col("n_hosts") > pair_group_limit
-    sizes = tagged.groupBy("host").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sort_array(F.collect_list(F.when(hot_path, F.col("path")))).alias("hot"),
-    ).checkpoint()
-
-    cold = tagged.filter(~hot_path).select("host", "path")
-    # Similarity is symmetric: each pair is formed once (host < other) and
-    # mirrored after its similarity is known.
-    cold_shared = (
-        cold.join(cold.withColumnRenamed("host", "other"), "path")
-        .filter(F.col("host") < F.col("other"))
-        .groupBy("host", "other").agg(F.count(F.lit(1)).alias("cold_shared"))
-    )
-    a = sizes.select("host", F.col("size").alias("a_size"), F.col("hot").alias("a_hot"))
-    b = sizes.select(F.col("host").alias("other"), F.col("size").alias("b_size"), F.col("hot").alias("b_hot"))
-    shared = F.col("cold_shared") + F.size(F.array_intersect("a_hot", "b_hot"))
-    once = cold_shared.join(a, "host").join(b, "other").select(
-        "host", "other", (shared.cast("double") / (F.col("a_size") + F.col("b_size") - shared)).alias("similarity"))
-    candidates = once.unionByName(
-        once.select(F.col("other").alias("host"), F.col("host").alias("other"), "similarity")).checkpoint()
-
-    best = top_per_group(candidates, ["host"], [F.desc("similarity"), F.asc("other")], k)
-    bar = best.groupBy("host").agg(
-        F.count(F.lit(1)).alias("found"), F.min("similarity").alias("kth"))
-    bar = bar.select("host", F.when(F.col("found") == k, F.col("kth")).otherwise(F.lit(0.0)).alias("bar"))
-    hot_share = F.size("hot").cast("double") / F.col("size")
-    open_hosts = (
-        sizes.filter(F.size("hot") > 0)
-        .join(bar, "host", "left").fillna(0.0, subset=["bar"])
-        .filter((F.col("bar") == 0.0) | (hot_share >= F.col("bar")))
-    )
-
-    with_hot = sizes.filter(F.size("hot") > 0)
-    first_names = top_per_group(with_hot, ["hot", "size"], [F.asc("host")], k + 1, name="_n")
-    classes = first_names.groupBy("hot", "size").agg(F.sort_array(F.collect_list("host")).alias("names"))
-    class_paths = classes.select(
-        F.explode("hot").alias("path"), F.col("hot").alias("c_hot"),
-        F.col("size").alias("c_size"), _size_band(F.col("size")).alias("band"), "names")
-
-    # A class of size s can reach a host's bar t only if t * size <= s <=
-    # hot / t (the overlap is at most both s and the host's hot paths), so a
-    # host with a bar meets only the classes in the size bands of that range.
-    probes = open_hosts.select("host", "size", "hot", "bar", F.explode("hot").alias("path"))
-    low = _size_band(F.greatest(F.col("bar") * F.col("size") * (1 - _SLACK), F.lit(1.0)))
-    high = _size_band(F.size("hot") / F.col("bar") * (1 + _SLACK))
-    banded = (
-        probes.filter(F.col("bar") > 0).withColumn("band", F.explode(F.sequence(low, high)))
-        .join(class_paths, ["path", "band"]).drop("band")
-    )
-    unbanded = probes.filter(F.col("bar") == 0).join(class_paths.drop("band"), "path")
-
-    common = F.array_intersect("hot", "c_hot")
-    overlap = F.size(common)
-    via_classes = (
-        banded.unionByName(unbanded)
-        .filter(F.col("path") == F.array_min(common))
-        .select("host", "bar", "names",
-                (overlap.cast("double") / (F.col("size") + F.col("c_size") - overlap)).alias("similarity"))
-        .filter(F.col("similarity") >= F.col("bar"))
-        .select("host", F.explode("names").alias("other"), "similarity")
-        .filter(F.col("other") != F.col("host"))
-        .join(candidates.select("host", "other"), ["host", "other"], "left_anti")
-    )
-
-    pairs = candidates.unionByName(via_classes)
-    ranked = top_per_group(pairs, ["host"], [F.desc("similarity"), F.asc("other")], k)
+    found = similar_sets(edges, most_similar(k, pair_group_limit))
+    ranked = top_per_group(found, ["host"], [F.desc("similarity"), F.asc("other")], k)
     return ranked.select("host", "other", "similarity", F.col("rank").cast("int"))
 
 
