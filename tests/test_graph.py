@@ -11,7 +11,7 @@ import pytest
 from weblens.operators import graph as G
 from weblens.operators.graph import (connected_components, host_path_components, host_similarity_top_pairs,
                                      similar_hosts)
-from weblens.operators.overlap import most_similar, similar_sets
+from weblens.operators.overlap import at_least, most_similar, similar_sets
 from tests.conftest import log_frame
 
 
@@ -207,3 +207,17 @@ def test_similar_sets_are_the_same_in_many_blocks(spark):
     for r in sorted(found, key=lambda r: (r.host, -r.similarity, r.other)):
         got.setdefault(r.host, []).append((r.other, r.similarity))
     _same({h: pairs[:3] for h, pairs in got.items()}, {h: pairs for h, pairs in _top_similar(edges, 3).items() if pairs})
+
+
+def test_only_alike_pairs_leave_the_comparison(spark, capsys):
+    # Every two of the first 60 hosts share two of their five paths; only the copies are alike.
+    sets = {f"h{i:02d}": {"/x/1", "/x/2", *(f"/own/{i}/{j}" for j in range(3))} for i in range(60)}
+    sets |= {f"near{i}": sets["h07"] | {f"/more/{i}"} for i in range(3)}
+    edges = spark.createDataFrame([(h, p) for h, paths in sets.items() for p in paths], "host STRING, path STRING")
+    alike = {(a, b) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.5}
+    compared = similar_sets(edges, at_least(0.5), block_members=80).collect()
+    assert sorted((r.host, r.other) for r in compared) == sorted([*alike, *((b, a) for a, b in alike)])
+    pairs = G.pairs_above_similarity(edges, 0.5)
+    assert {(r.host, r.other) for r in pairs.collect()} == alike
+    pairs.explain()
+    assert "FlatMapGroupsInPandas" in capsys.readouterr().out  # the pairs are counted within tasks, not joined

@@ -9,26 +9,22 @@ of the same component). The loop ends when no label changes; labels are
 checkpointed every round so the plan does not grow with the rounds.
 
 The same edges give each host its most similar hosts by the Jaccard index of
-their deep-path sets (:func:`similar_hosts`), exactly, comparing the sets
-by blocks (:mod:`weblens.operators.overlap`). They also give all pairs
-of hosts above a similarity (:func:`pairs_above_similarity`).
+their deep-path sets (:func:`similar_hosts`), and all pairs of hosts above a
+similarity (:func:`pairs_above_similarity`). Both are exact and compare the sets
+by blocks (:mod:`weblens.operators.overlap`).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import urls as U
 from weblens.functions.ranking import top_per_group
-from weblens.operators.overlap import most_similar, similar_sets
+from weblens.operators.overlap import at_least, most_similar, similar_sets
 from weblens.operators.registry import spread_join
 from weblens.operators.traffic import hosted_visits
 
-_SLACK = 1e-9  # widens size ranges so that rounding drops nothing
-
 
 def host_path_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hosts seen (not NULL or ``''``) and distinct (host, deep path) edges."""
@@ -89,55 +85,18 @@ def equal_path_sets(edges: DataFrame) -> DataFrame:
     return sums.join(groups, ["paths", "a", "b"]).select("host", "mirror_group", "hosts", "paths")
 
 
-def rare_paths(edges: DataFrame, least: float) -> DataFrame:
-    """``host, path, size, left``: each host's rarest paths, through one of which it meets every host at least ``least`` alike.
-
-    Two such sets share ``least`` times the size of either, so their rarest common
-    path is among the first ``size - least * size + 1`` of both. Paths are ordered
-    by bins of rarity, and a bin is taken whole: the bins of a host are few,
-    however many paths it has. ``left`` counts its paths from that bin on.
-    """
-    rarity = F.floor(F.log2("n_hosts")).cast("int") * 64 + F.pmod(F.xxhash64("path"), F.lit(64)).cast("int")
-    bins = edges.groupBy("path").agg(F.count(F.lit(1)).alias("n_hosts")).select("path", rarity.alias("bin"))
-    placed = spread_join(edges, bins, "path", "host").checkpoint()
-    of_host = Window.partitionBy("host")
-    counted = placed.groupBy("host", "bin").agg(F.count(F.lit(1)).alias("n")).select(
-        "host", "bin", F.sum("n").over(of_host).alias("size"),
-        F.sum("n").over(of_host.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)).alias("left"))
-    # The paths from the bin on must be able to hold all that two sets share.
-    taken = counted.filter(F.col("left") >= F.ceil(F.col("size") * F.lit(least * (1 - _SLACK))))
-    return placed.join(taken, ["host", "bin"]).select("host", "path", "size", "left")
-
-
 def pairs_above_similarity(edges: DataFrame, least: float = 0.5) -> DataFrame:
     """``host, other, similarity`` of all pairs of hosts whose path sets have a Jaccard index of at least ``least``.
 
     ``edges`` holds distinct ``host, path`` rows. Hosts with equal sets take part
-    as one and are told apart in the result only. The others meet through their
-    rare paths (:func:`rare_paths`), if their sizes and the paths left to both
-    allow the similarity; then their common paths are counted in full.
+    as one and are told apart in the result only.
     """
     if not 0 < least <= 1:
         raise ValueError(f"least must be above 0 and at most 1, got {least}")
     edges = edges.select("host", "path").checkpoint()
     same = equal_path_sets(edges).select("host", "mirror_group").checkpoint()
-    first = edges.join(same.filter("host = mirror_group").select("host"), "host").checkpoint()
-
-    # A set meets sets of its own size up to 1 / least times as large, by power-of-two bands.
-    rare = rare_paths(first, least).checkpoint()
-    band, reach = _size_band(F.col("size")), math.ceil(-math.log2(least))
-    small = rare.withColumn("band", F.explode(F.sequence(band, band + reach)))
-    large = rare.select("path", band.alias("band"), F.col("host").alias("other"), F.col("size").alias("other_size"), F.col("left").alias("other_left"))
-    shared_least = (F.col("size") + F.col("other_size")) * F.lit(least / (1 + least) * (1 - _SLACK))
-    met = small.join(large, ["path", "band"]).filter(
-        (F.struct("size", "host") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("host")))
-        & (F.col("size") >= F.col("other_size") * F.lit(least * (1 - _SLACK))) & (F.least("left", "other_left") >= shared_least))
-    met = met.select("host", "other", "size", "other_size").distinct()
-
-    held = first.select(F.col("host").alias("other"), "path")
-    shared = met.join(first, "host").join(held, ["other", "path"]).groupBy("host", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("n"))
-    alike = shared.select("host", "other", (F.col("n") / (F.col("size") + F.col("other_size") - F.col("n"))).alias("similarity"))
-    alike = alike.filter(F.col("similarity") >= least)
+    first = edges.join(same.filter("host = mirror_group").select("host"), "host")
+    alike = similar_sets(first, at_least(least)).filter("host < other")
 
     others = same.select(F.col("host").alias("b"), F.col("mirror_group").alias("other"))
     between = alike.join(same.select(F.col("host").alias("a"), F.col("mirror_group").alias("host")), "host").join(others, "other")
@@ -152,11 +111,6 @@ def host_pairs_above_similarity(log: DataFrame, least: float = 0.5) -> DataFrame
     return pairs_above_similarity(edges, least)
 
 
-def _size_band(size):
-    """Power-of-two band of a size: ``floor(log2(size))``."""
-    return F.floor(F.log2(size)).cast("int")
-
-
 def similar_hosts(edges: DataFrame, k: int = 5, pair_group_limit: int = 256) -> DataFrame:
     """``host, other, similarity, rank``: each host's ``k`` most similar hosts.
 
