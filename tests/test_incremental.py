@@ -7,6 +7,7 @@ import pytest
 
 from weblens.operators import counts as C
 from weblens.plans import incremental as I
+from weblens.sources import runs
 from weblens.sources.logfiles import cut_log_lines
 from weblens.sources.tables import log_lines
 
@@ -39,3 +40,13 @@ def test_stored_pairs_are_never_broadcast(spark, capsys, spec):
     assert fresh.count() == 1
     fresh.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_runs_broadcast_no_file_lists(spark, small_dir, tmp_path, capsys):
+    lines = log_lines(spark, small_dir)
+    _, files, batch = runs.take_files(spark, lines, str(tmp_path), 5)
+    assert files == 5
+    batch.explain()
+    runs.new_files(lines, spark.createDataFrame([("a", 1)], "file STRING, loaded BIGINT")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans

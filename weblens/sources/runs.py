@@ -41,6 +41,15 @@ def committed(spark: SparkSession, state: str, name: str, schema: str) -> DataFr
 _FILES = "file STRING, last BIGINT, loaded BIGINT"
 
 
+def new_files(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``file, last, loaded``: the files that are new or longer than what was ``loaded`` of them.
+
+    The files taken grow with the history, so they are shuffled and never broadcast.
+    """
+    held = lines.filter("file IS NOT NULL").groupBy("file").agg(F.max("line_no").alias("last"))
+    return held.join(loaded.hint("merge"), "file", "left").filter("loaded IS NULL OR last > loaded").select("file", "last", "loaded")
+
+
 def take_files(spark: SparkSession, lines: DataFrame, state: str, max_files: int | None = None) -> tuple[int, int, DataFrame]:
     """The next run's number, how many new or longer files it takes, and their new lines.
 
@@ -48,19 +57,19 @@ def take_files(spark: SparkSession, lines: DataFrame, state: str, max_files: int
     number of its files, so lines that are added to a file later are taken later.
     Only ``file`` and ``line_no`` are scanned to find them. Their range of names reaches
     the scan of the lines, which skips stored blocks that hold other files. Lines
-    without a file name are never taken.
+    without a file name are never taken. Each run would broadcast its list of files anew,
+    and runs add up as files arrive, so the lines are shuffled to it instead.
     """
     run = next_run(spark, state)
     loaded = committed(spark, state, "files", _FILES).groupBy("file").agg(F.max("last").alias("loaded"))
-    held = lines.filter("file IS NOT NULL").groupBy("file").agg(F.max("line_no").alias("last"))
-    new = held.join(loaded, "file", "left").filter("loaded IS NULL OR last > loaded").select("file", "last", "loaded")
+    new = new_files(lines, loaded)
     if max_files:
         new = new.orderBy("file").limit(max_files)
     path = f"{state}/files/run={run}"
     new.write.mode("overwrite").parquet(path)
     taken = spark.read.schema(_FILES).parquet(path)
     first, last, files = taken.agg(F.min("file"), F.max("file"), F.count("*")).first()
-    batch = lines.filter(F.col("file").between(first, last)).join(taken.select("file", "loaded"), "file")
+    batch = lines.filter(F.col("file").between(first, last)).join(taken.select("file", "loaded").hint("merge"), "file")
     return run, files, batch.filter("loaded IS NULL OR line_no > loaded").select(*lines.columns)
 
 
